@@ -28,19 +28,13 @@ def per_1000(numerator: Column, denominator: Column, digits: int = 1,
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where null matches null (``<=>``), keeping one
-    copy of each key column."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    renamed = right
-    joined = left.alias("l").join(renamed.alias("r"), cond, how)
-    keep = [F.coalesce(F.col(f"l.{k}"), F.col(f"r.{k}")).alias(k) if how in ("full", "outer", "full_outer")
-            else F.col(f"l.{k}").alias(k) for k in keys]
-    others = [F.col(f"l.{c}") for c in left.columns if c not in keys] + \
-             [F.col(f"r.{c}") for c in right.columns if c not in keys]
-    return joined.select(*keep, *others)
+    """Equi-join on ``keys`` where null matches null (``<=>``), keeping the
+    left side's key columns. Spark plans ``<=>`` keys as an ordinary
+    equi-join (hash or broadcast), not a nested loop."""
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys]
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def rank_within(df: DataFrame, partition: Sequence[str], value: str, alias: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from donorlens.plans import models, reports
+from donorlens.plans import analytics, audits, breakdowns, checks, modeling, models, population, reports
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,6 +22,10 @@ def population_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "population_rows")
 
 
+def records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.contribution_records(contribution_rows(spark, data_dir))
+
+
 def contributions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.annual_contributions(contribution_rows(spark, data_dir))
 
@@ -60,3 +64,131 @@ def province_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.trend_per_capita(contributions_table(spark, data_dir), population_table(spark, data_dir))
+
+
+def _on_contributions(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(contributions_table(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _on_both(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(contributions_table(spark, data_dir), population_table(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _on_records(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(records(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _on_raw(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(contribution_rows(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _on_population_rows(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(population_rows(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def _on_population(fn):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return fn(population_table(spark, data_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+party_province_year_totals = _on_contributions(analytics.party_province_year_totals)
+party_share_by_year = _on_contributions(analytics.party_share_by_year)
+party_year_over_year = _on_contributions(analytics.party_year_over_year)
+party_rank_by_year = _on_contributions(analytics.party_rank_by_year)
+top_parties_per_province = _on_contributions(analytics.top_parties_per_province)
+top_districts_per_year = _on_contributions(analytics.top_districts_per_year)
+district_leading_party = _on_contributions(analytics.district_leading_party)
+cumulative_party_totals = _on_contributions(analytics.cumulative_party_totals)
+rolling_three_year_party_totals = _on_contributions(analytics.rolling_three_year_party_totals)
+party_concentration = _on_contributions(analytics.party_concentration)
+province_per_capita_by_year = _on_both(analytics.province_per_capita_by_year)
+party_per_capita_by_province = _on_both(analytics.party_per_capita_by_province)
+unmatched_province_years = _on_both(analytics.unmatched_province_years)
+
+monthly_contributions = _on_records(breakdowns.monthly_contributions)
+recipient_totals = _on_records(breakdowns.recipient_totals)
+recipient_type_totals = _on_records(breakdowns.recipient_type_totals)
+contributor_type_totals = _on_records(breakdowns.contributor_type_totals)
+top_cities_per_province = _on_records(breakdowns.top_cities_per_province)
+postal_area_totals = _on_records(breakdowns.postal_area_totals)
+amount_band_counts = _on_records(breakdowns.amount_band_counts)
+election_campaign_totals = _on_records(breakdowns.election_campaign_totals)
+non_monetary_totals = _on_records(breakdowns.non_monetary_totals)
+refund_summary = _on_records(breakdowns.refund_summary)
+contribution_size_stats = _on_records(breakdowns.contribution_size_stats)
+approx_amount_quantiles = _on_records(breakdowns.approx_amount_quantiles)
+amount_outliers = _on_records(breakdowns.amount_outliers)
+approx_distinct_recipients_by_year = _on_records(breakdowns.approx_distinct_recipients_by_year)
+approx_postal_codes_per_district = _on_records(breakdowns.approx_postal_codes_per_district)
+heavy_recipients = _on_raw(breakdowns.heavy_recipients)
+
+quarterly_population_series = _on_population_rows(population.quarterly_population_series)
+population_growth = _on_population(population.population_growth)
+population_share_by_year = _on_population(population.population_share_by_year)
+
+
+def population_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    return population.population_gap_fill(quarterly_population_series(spark, data_dir))
+
+
+province_code_audit = _on_raw(audits.province_code_audit)
+unmapped_geographies = _on_population_rows(audits.unmapped_geographies)
+population_ties = _on_population(audits.population_ties)
+future_year_records = _on_records(audits.future_year_records)
+repeated_records = _on_raw(audits.repeated_records)
+amount_format_audit = _on_raw(audits.amount_format_audit)
+population_completeness = _on_population_rows(audits.population_completeness)
+record_quarantine = _on_records(audits.record_quarantine)
+party_label_reconciliation = _on_raw(audits.party_label_reconciliation)
+district_name_variants = _on_raw(audits.district_name_variants)
+
+
+def party_totals_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.party_totals_reconciled(records(spark, data_dir),
+                                          audits.party_label_reconciliation(contribution_rows(spark, data_dir)))
+
+
+raw_contributions_profile = _on_raw(checks.raw_contributions_profile)
+contributions_profile = _on_contributions(checks.contributions_profile)
+contributions_preview = _on_contributions(checks.contributions_preview)
+
+
+def check_has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count both tables and raise naming an empty one."""
+    rows = checks.check_has_rows(contributions_table(spark, data_dir), population_table(spark, data_dir))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+
+
+def check_future_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count future-year rows of both tables and warn."""
+    rows = checks.check_future_years(contributions_table(spark, data_dir), population_table(spark, data_dir))
+    return spark.createDataFrame(rows, "table_name string, future_rows bigint")
+
+
+party_trend_forecast = _on_contributions(modeling.party_trend_forecast)
+district_clusters = _on_contributions(modeling.district_clusters)
+district_party_matrix = _on_contributions(modeling.district_party_matrix)
+contribution_anomaly_scores = _on_records(modeling.contribution_anomaly_scores)

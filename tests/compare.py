@@ -10,7 +10,7 @@ def _norm(v, digits=9):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, digits)
+        return float(f"{v:.{digits}g}") if v != 0 else 0.0
     if isinstance(v, decimal.Decimal):
         return decimal.Decimal(v).normalize() if v == v else "nan"
     if isinstance(v, dt.datetime):
@@ -24,7 +24,7 @@ def rows_of(df):
     return [tuple(r) for r in df.collect()]
 
 
-def assert_same_rows(spark_rows, duck_rows, ordered=False, float_digits=6):
+def assert_same_rows(spark_rows, duck_rows, ordered=False, float_digits=9):
     a = [tuple(_norm(v, float_digits) for v in r) for r in spark_rows]
     b = [tuple(_norm(v, float_digits) for v in r) for r in duck_rows]
     if ordered:
