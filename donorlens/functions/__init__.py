@@ -17,6 +17,7 @@ from donorlens.functions.clean import (
     postal_area,
     round_half_up,
     trim_spaces,
+    utc_date,
     year_part,
 )
 
@@ -33,5 +34,6 @@ __all__ = [
     "postal_area",
     "round_half_up",
     "trim_spaces",
+    "utc_date",
     "year_part",
 ]

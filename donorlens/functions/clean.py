@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 import re
 import unicodedata
 
 import pandas as pd
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run inside Python workers; ship them by value so
+# executors need no installed copy of the package.
+register_pickle_by_value(sys.modules[__name__])
+
 ColumnOrName = Column | str
 
 # An ISO date at the start of the text: 'YYYY', 'YYYY-M[M]' or
@@ -135,3 +141,8 @@ def _fold_plain(s: pd.Series) -> pd.Series:
 @F.pandas_udf(T.StringType())
 def _fold_dashes(s: pd.Series) -> pd.Series:
     return s.map(lambda v: fold_label(v, True), na_action="ignore")
+
+
+def utc_date(ts: ColumnOrName) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / 86400).cast("int"))

@@ -5,8 +5,24 @@ as Parquet) and returns the job's result as a DataFrame."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from donorlens.plans import analytics, audits, breakdowns, checks, modeling, models, population, reports
+from pyspark.sql import functions as F
+
+from donorlens.plans import (
+    analytics,
+    audits,
+    breakdowns,
+    checks,
+    history,
+    modeling,
+    models,
+    population,
+    refresh,
+    reports,
+    staging,
+)
+from donorlens.domain import CONTRIBUTIONS_SCHEMA, POPULATION_SCHEMA
+from donorlens.sources.tables import fresh_table, replace_table, shared_dir
+from donorlens.streaming import feeds
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -192,3 +208,139 @@ party_trend_forecast = _on_contributions(modeling.party_trend_forecast)
 district_clusters = _on_contributions(modeling.district_clusters)
 district_party_matrix = _on_contributions(modeling.district_party_matrix)
 contribution_anomaly_scores = _on_records(modeling.contribution_anomaly_scores)
+
+
+# ---------------------------------------------------------------------------
+# Refreshes, staging and publishing. These write catalog tables in the
+# session's current database and working files under the session's shared
+# checkpoint location.
+
+def source_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "source_archives")
+
+
+def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives that cannot be opened or decompressed."""
+    return refresh.archive_quarantine(source_archives(spark, data_dir))
+
+
+def contributions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild table ``contributions`` from the zipped exports."""
+    return refresh.contributions_refresh(source_archives(spark, data_dir))
+
+
+def population_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild table ``population`` from the zipped estimates."""
+    return refresh.population_refresh(source_archives(spark, data_dir))
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and check both tables; returns the check rows."""
+    rows = refresh.full_refresh(source_archives(spark, data_dir))
+    return refresh.check_rows_frame(spark, rows)
+
+
+def staged_tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the contributions table as headerless TSV and read it back."""
+    folder = shared_dir(spark, "staged_tsv_export")
+    return staging.staged_tsv_export(contributions_table(spark, data_dir), folder)
+
+
+def table_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the contributions table, then load it into table ``contributions``."""
+    folder = shared_dir(spark, "table_reload")
+    staging.staged_tsv_export(contributions_table(spark, data_dir), folder)
+    return staging.table_reload(spark, folder, "contributions")
+
+
+# An in-process database that only this JVM sees.
+EMBEDDED_DB_URL = "jdbc:derby:memory:donorlens;create=true"
+EMBEDDED_DB_PROPERTIES = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def jdbc_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the rows of database table CONTRIBUTIONS with the contributions table."""
+    return staging.jdbc_reload(contributions_table(spark, data_dir), EMBEDDED_DB_URL, "CONTRIBUTIONS",
+                               EMBEDDED_DB_PROPERTIES)
+
+
+def contributions_by_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the contributions table partitioned by year and read it back."""
+    return staging.contributions_by_year_partitions(contributions_table(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Streams over the raw records, each run with a fresh checkpoint.
+
+def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feeds.read_feed(spark, data_dir, contribution_rows(spark, data_dir).schema,
+                           glob="contribution_rows.parquet")
+
+
+def stream_annual_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build table ``contributions`` from the records read as a stream."""
+    feeds.stream_annual_contributions(_feed(spark, data_dir), shared_dir(spark, "stream_annual"))
+    return fresh_table(spark, "contributions")
+
+
+def weekly_export_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-export volume and money, maintained from the record stream."""
+    feed = _feed(spark, data_dir)
+    empty = feeds.export_totals(models.contribution_records(contribution_rows(spark, data_dir))).limit(0)
+    replace_table(empty, "weekly_export_totals")
+    feeds.stream_export_totals(feed, shared_dir(spark, "weekly_export_totals"))
+    return fresh_table(spark, "weekly_export_totals")
+
+
+def future_year_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-export future-record counts, maintained from the record stream."""
+    feed = _feed(spark, data_dir)
+    empty = feeds.future_alerts(models.contribution_records(contribution_rows(spark, data_dir))).limit(0)
+    replace_table(empty, "future_year_alerts")
+    feeds.stream_future_year_alerts(feed, shared_dir(spark, "future_year_alerts"))
+    return fresh_table(spark, "future_year_alerts")
+
+
+late_arrival_totals = _on_records(history.late_arrival_totals)
+
+# Default snapshot times of the history jobs (UTC).
+AS_OF_CUTOFF = "2016-01-01T00:00:00Z"
+CHANGES_BEFORE = "2015-01-01T00:00:00Z"
+CHANGES_AFTER = "2016-01-01T00:00:00Z"
+
+
+def contributions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contributions table as it stood at the start of 2016."""
+    return history.contributions_as_of(contribution_rows(spark, data_dir), AS_OF_CUTOFF)
+
+
+def snapshot_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual totals changed by the exports published during 2015."""
+    return history.snapshot_change_report(contribution_rows(spark, data_dir), CHANGES_BEFORE, CHANGES_AFTER)
+
+
+def weekly_upsert_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge every weekly export into an emptied table ``contributions``, in
+    two runs: the exports published before 2012, then all of them (the
+    second run skips the exports the first applied)."""
+    raw = contribution_rows(spark, data_dir)
+    replace_table(spark.createDataFrame([], CONTRIBUTIONS_SCHEMA), "contributions")
+    replace_table(spark.createDataFrame([], "export_date date"), "contributions_applied_exports")
+    history.apply_exports(raw.where(F.col("published_at") < F.lit("2012-01-01T00:00:00Z").cast("timestamp")))
+    history.apply_exports(raw)
+    return history.apply_exports(raw)
+
+
+def population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the estimates into an emptied table ``population`` one decade
+    of reference dates at a time, latest decade first."""
+    raw = population_rows(spark, data_dir)
+    replace_table(spark.createDataFrame([], POPULATION_SCHEMA), "population")
+    replace_table(spark.createDataFrame([], "year int, province_code string, month string, population int"),
+                  "population_latest_months")
+    decade = F.substring("ref_date", 1, 3)
+    decades = sorted((r[0] for r in raw.select(decade).distinct().collect()), reverse=True)
+    out = None
+    for d in decades:
+        out = history.population_upsert(raw.where(decade == d))
+    return out if out is not None else spark.table("population")

@@ -8,9 +8,11 @@ import datetime as dt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from donorlens.functions import utc_date
+
 from donorlens.domain import KNOWN_CODES
 from donorlens.operators.relational import null_safe_join
 from donorlens.plans.models import CONTRIBUTION_RECORDS_SQL, CONTRIBUTIONS_SQL, with_sql
@@ -41,16 +43,41 @@ def party_trend_forecast(contributions: DataFrame, as_of: dt.date | str | None =
     return fit.withColumn("forecast", F.col("intercept") + F.col("slope") * F.lit(float(target)))
 
 
+def _unique_labels(labels: list[str]) -> list[str]:
+    """Column labels made unique without regard to case (Spark resolves
+    column names case-insensitively), by numbering later repeats."""
+    seen: dict[str, int] = {}
+    out = []
+    for label in labels:
+        key = label.lower()
+        seen[key] = seen.get(key, 0) + 1
+        out.append(label if seen[key] == 1 else f"{label} ({seen[key]})")
+    return out
+
+
+def _party_grid(c: DataFrame, value: F.Column) -> tuple[DataFrame, list[str]]:
+    """District-by-party pivot keyed by a party index, so party names that
+    differ only in case stay apart; returns the grid and the party labels
+    in column order. Parties are a small dimension (the pivot caps them)."""
+    party = F.coalesce(F.col("recipient_party"), F.lit("(no party)"))
+    c = c.withColumn("_party", party)
+    index = c.select("_party").distinct().withColumn(
+        "_pi", F.dense_rank().over(Window.orderBy("_party")) - 1)
+    labels = [r["_party"] for r in index.orderBy("_pi").collect()]
+    grid = c.join(F.broadcast(index), "_party").groupBy("electoral_district").pivot(
+        "_pi", list(range(len(labels)))).agg(value)
+    return grid, labels
+
+
 def district_party_shares(contributions: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per trimmed district: total and each party's share of it, one column
-    per party (parties are a small dimension; the pivot caps them)."""
+    """Per district: total and each party's share of it, one column
+    ``share_i`` per party i."""
     c = contributions.where(F.col("electoral_district").isNotNull() & F.col("monetary_amount").isNotNull())
-    party = F.coalesce(F.col("recipient_party"), F.lit("(no party)"))
-    grid = c.groupBy("electoral_district").pivot(party).agg(F.sum("monetary_amount"))
-    parties = [p for p in grid.columns if p != "electoral_district"]
-    total = sum((F.coalesce(F.col(f"`{p}`"), F.lit(0)) for p in parties), F.lit(0))
-    shares = [F.coalesce(F.try_divide(F.col(f"`{p}`").cast("double"), total.cast("double")), F.lit(0.0))
-              .alias(f"share_{i}") for i, p in enumerate(parties)]
+    grid, parties = _party_grid(c, F.sum("monetary_amount"))
+    cells = [F.coalesce(F.col(f"`{i}`"), F.lit(0)) for i in range(len(parties))]
+    total = sum(cells[1:], cells[0])
+    shares = [F.coalesce(F.try_divide(cells[i].cast("double"), total.cast("double")), F.lit(0.0))
+              .alias(f"share_{i}") for i in range(len(parties))]
     return grid.select("electoral_district", total.cast("decimal(38,2)").alias("monetary_amount"), *shares), parties
 
 
@@ -75,9 +102,10 @@ def district_party_matrix(contributions: DataFrame, year: int = 2016) -> DataFra
     """A district-by-party grid of one year's exact totals, one column per
     party ('(no party)' for a null party), for spreadsheet export."""
     c = contributions.where(F.col("year") == year)
-    party = F.coalesce(F.col("recipient_party"), F.lit("(no party)"))
-    grid = c.groupBy("electoral_district").pivot(party).agg(F.sum("monetary_amount").cast("decimal(38,2)"))
-    return grid.orderBy(F.col("electoral_district").asc_nulls_last())
+    grid, parties = _party_grid(c, F.sum("monetary_amount").cast("decimal(38,2)"))
+    labels = _unique_labels(parties)
+    return grid.select("electoral_district", *[F.col(f"`{i}`").alias(l) for i, l in enumerate(labels)]) \
+        .orderBy(F.col("electoral_district").asc_nulls_last())
 
 
 def contribution_anomaly_scores(records: DataFrame) -> DataFrame:
@@ -94,9 +122,9 @@ def contribution_anomaly_scores(records: DataFrame) -> DataFrame:
                          F.lit(0.0))
     z_rec = F.coalesce(F.try_divide(F.col("_a") - F.col("_rm"), F.when(F.col("_rs") > 0, F.col("_rs"))),
                        F.lit(0.0))
-    lag = F.datediff(F.to_date("published_at"), F.col("contribution_date"))
+    lag = F.datediff(utc_date("published_at"), F.col("contribution_date"))
     late = F.coalesce(lag > 365, F.lit(False))
-    future = F.coalesce(F.col("year") > F.year("published_at"), F.lit(False))
+    future = F.coalesce(F.col("year") > F.year(utc_date("published_at")), F.lit(False))
     unknown = ~F.coalesce(F.col("contributor_province_code").isin(*KNOWN_CODES), F.lit(False))
     score = (F.greatest(z_group, F.lit(0.0)) + F.greatest(z_rec, F.lit(0.0))
              + F.when(late, 1.0).otherwise(0.0) + F.when(future, 2.0).otherwise(0.0)
