@@ -25,21 +25,30 @@ def party_trend_forecast(contributions: DataFrame, as_of: dt.date | str | None =
                          min_points: int = 3) -> DataFrame:
     """Per party: ordinary least squares of annual total on year over the
     years 2004 to year(as_of) - 1, and the fitted total for year(as_of).
-    The fit is a pair of aggregates (``regr_slope``, ``regr_intercept``),
-    computed with partial aggregation like any sum."""
+
+    The fit uses the closed form over exact sums (n, sum x, sum x^2, sum y,
+    sum xy with y in cents), aggregated with partial aggregation like any
+    sum; only the two final quotients are floating point, so the result does
+    not depend on summation order or partitioning."""
     target = as_of_year(as_of)
     totals = (
         contributions.where(F.col("recipient_party").isNotNull()
                             & F.col("year").between(FIRST_YEAR, target - 1))
-        .groupBy("recipient_party", "year").agg(F.sum("monetary_amount").cast("double").alias("total"))
+        .groupBy("recipient_party", "year").agg(F.sum("monetary_amount").alias("total"))
         .where(F.col("total").isNotNull())
     )
-    x = F.col("year").cast("double")
-    fit = totals.groupBy("recipient_party").agg(
-        F.count(F.lit(1)).cast("int").alias("points"),
-        F.regr_slope("total", x).alias("slope"),
-        F.regr_intercept("total", x).alias("intercept"),
-    ).where(F.col("points") >= min_points)
+    x = F.col("year").cast("decimal(38,0)")
+    y = (F.col("total") * 100).cast("decimal(38,0)")
+    sums = totals.groupBy("recipient_party").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"),
+        F.sum(y).alias("sy"), F.sum(x * y).alias("sxy"),
+    ).where(F.col("n") >= min_points)
+    n = F.col("n").cast("decimal(38,0)")
+    den = (n * F.col("sxx") - F.col("sx") * F.col("sx")).cast("double")
+    slope = (n * F.col("sxy") - F.col("sx") * F.col("sy")).cast("double") / den / 100.0
+    intercept = (F.col("sy") * F.col("sxx") - F.col("sx") * F.col("sxy")).cast("double") / den / 100.0
+    fit = sums.select("recipient_party", F.col("n").cast("int").alias("points"),
+                      F.when(den != 0, slope).alias("slope"), F.when(den != 0, intercept).alias("intercept"))
     return fit.withColumn("forecast", F.col("intercept") + F.col("slope") * F.lit(float(target)))
 
 
@@ -136,12 +145,16 @@ def contribution_anomaly_scores(records: DataFrame) -> DataFrame:
         score.alias("score"))
 
 
-PARTY_TREND_FORECAST_SQL = with_sql(CONTRIBUTION_RECORDS_SQL, CONTRIBUTIONS_SQL, query="""
-SELECT recipient_party, CAST(count(*) AS INTEGER) AS points,
-       regr_slope(total, year) AS slope, regr_intercept(total, year) AS intercept,
-       regr_intercept(total, year) + regr_slope(total, year) * year(current_date) AS forecast
-FROM (SELECT recipient_party, CAST(year AS DOUBLE) AS year, CAST(sum(monetary_amount) AS DOUBLE) AS total
-      FROM contributions
-      WHERE recipient_party IS NOT NULL AND year BETWEEN 2004 AND year(current_date) - 1
-      GROUP BY ALL HAVING sum(monetary_amount) IS NOT NULL)
-GROUP BY recipient_party HAVING count(*) >= 3""")
+PARTY_TREND_FORECAST_SQL = with_sql(CONTRIBUTION_RECORDS_SQL, CONTRIBUTIONS_SQL, """sums AS (
+  SELECT recipient_party, count(*) AS n, sum(x) AS sx, sum(x * x) AS sxx, sum(y) AS sy, sum(x * y) AS sxy
+  FROM (SELECT recipient_party, CAST(year AS HUGEINT) AS x, CAST(sum(monetary_amount) * 100 AS HUGEINT) AS y
+        FROM contributions
+        WHERE recipient_party IS NOT NULL AND year BETWEEN 2004 AND year(current_date) - 1
+        GROUP BY ALL HAVING sum(monetary_amount) IS NOT NULL)
+  GROUP BY recipient_party HAVING count(*) >= 3)""", query="""
+SELECT recipient_party, CAST(n AS INTEGER) AS points, slope, intercept,
+       intercept + slope * CAST(year(current_date) AS DOUBLE) AS forecast
+FROM (SELECT recipient_party, n,
+             CASE WHEN den <> 0 THEN CAST(n * sxy - sx * sy AS DOUBLE) / den / 100.0 END AS slope,
+             CASE WHEN den <> 0 THEN CAST(sy * sxx - sx * sxy AS DOUBLE) / den / 100.0 END AS intercept
+      FROM (SELECT *, CAST(n * sxx - sx * sx AS DOUBLE) AS den FROM sums))""")
