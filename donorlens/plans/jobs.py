@@ -325,7 +325,7 @@ def weekly_upsert_contributions(spark: SparkSession, data_dir: str) -> DataFrame
     second run skips the exports the first applied)."""
     raw = contribution_rows(spark, data_dir)
     replace_table(spark.createDataFrame([], CONTRIBUTIONS_SCHEMA), "contributions")
-    replace_table(spark.createDataFrame([], "export_date date"), "contributions_applied_exports")
+    replace_table(spark.createDataFrame([], history.LEDGER_SCHEMA), "contributions_applied_exports")
     history.apply_exports(raw.where(F.col("published_at") < F.lit("2012-01-01T00:00:00Z").cast("timestamp")))
     history.apply_exports(raw)
     return history.apply_exports(raw)

@@ -61,3 +61,24 @@ def test_population_upsert_is_order_independent(spark, sf_dir):
         for d in order:
             history.population_upsert(raw.where(decade == d), table)
         assert _sorted(spark.table(table)) == want
+
+
+def test_weekly_upsert_completes_an_interrupted_run(spark, sf_dir, scratch_dir):
+    import os
+
+    from donorlens.functions import utc_date
+    raw = jobs.contribution_rows(spark, sf_dir)
+    table, ledger = "upsert_crash_test", "upsert_crash_ledger"
+    early = raw.where(F.col("published_at") < F.lit(CUT_A).cast("timestamp"))
+    history.apply_exports(early, table, ledger)
+    # A run that staged its merge and announced it, then stopped before replacing the table.
+    staged = os.path.join(scratch_dir, "merge")
+    models.annual_contributions(raw).write.parquet(staged)
+    late_dates = [r[0] for r in raw.where(F.col("published_at") >= F.lit(CUT_A).cast("timestamp"))
+                  .select(utc_date("published_at")).distinct().collect()]
+    history._append_ledger(spark, ledger, late_dates, staged, "pending")
+    assert _sorted(spark.table(table)) == _sorted(models.annual_contributions(early))
+    history.apply_exports(raw, table, ledger)
+    assert _sorted(spark.table(table)) == _sorted(models.annual_contributions(raw))
+    history.apply_exports(raw, table, ledger)
+    assert _sorted(spark.table(table)) == _sorted(models.annual_contributions(raw))
