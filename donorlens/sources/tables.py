@@ -1,8 +1,8 @@
 """Catalog tables: typed creation, replacement and partitioned storage.
 
 Replacement always computes first and writes second. Results are cut from
-their lineage with a reliable checkpoint (in the cluster's
-``spark.checkpoint.dir``) before a table is overwritten, so a table can be
+their lineage by writing them to the cluster's shared checkpoint folder
+(``spark.checkpoint.dir``) before a table is overwritten, so a table can be
 rebuilt from its own content and a failed computation never empties it.
 """
 
@@ -36,11 +36,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(base)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into reliable checkpoint files and return a frame
-    that reads them, independent of the inputs' lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
+    """Compute ``df`` once into Parquet files in the shared checkpoint
+    folder and return a frame that reads them, independent of the inputs'
+    lineage. (``DataFrame.checkpoint`` would evaluate an unpersisted plan
+    twice: once to count it and once to write it.)"""
+    spark = df.sparkSession
+    path = shared_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _ddl(schema: T.StructType) -> str:
