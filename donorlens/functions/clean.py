@@ -30,8 +30,8 @@ AMOUNT_SHAPES: tuple[tuple[str, str], ...] = (
     ("plain", r"^-?\d+(\.\d{1,2})?$"),
     ("padded", r"^\s*-?\d+(\.\d{1,2})?\s*$"),
     ("sub_cent", r"^\s*-?\d+\.\d{3,}\s*$"),
-    ("thousands", r"^\s*-?\d{1,3}(,\d{3})+(\.\d+)?\s*$"),
-    ("currency", r"^\s*-?\$-?(\d+(\.\d+)?|\d{1,3}(,\d{3})+(\.\d+)?)\s*$"),
+    ("thousands", r"^-?\d{1,3}(,\d{3})+(\.\d+)?$"),
+    ("currency", r"^-?\$(-?\d+(\.\d{1,2})?|-?\d{1,3}(,\d{3})+(\.\d+)?)$"),
 )
 
 
@@ -115,14 +115,14 @@ def fold_text(c: ColumnOrName, dashes: bool = False) -> Column:
 
 
 _SPACE_RUN = re.compile(r"\s+")
-_DASH = re.compile(r" ?[-–—] ?")
+_DASH = re.compile(r" ?[-‐–—] ?")
 
 
 def fold_label(text: str | None, dashes: bool = False) -> str | None:
     """Compatibility decomposition with combining marks removed, lower case,
     every run of white space (no-break space included) made one space and
-    outer spaces removed. With ``dashes``, hyphens and en and em dashes become
-    '-' and the spaces around them go. Folding a folded label is a no-op."""
+    outer spaces removed. With ``dashes``, hyphens (U+002D, U+2010) and en and
+    em dashes become '-' and the spaces around them go. Folding a folded label is a no-op."""
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFKD", text)

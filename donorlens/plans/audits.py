@@ -19,6 +19,7 @@ from donorlens.plans.models import (
     with_sql,
 )
 from donorlens.plans.reports import as_of_year
+from donorlens.sources.tables import replace_table
 
 
 def province_code_audit(raw: DataFrame) -> DataFrame:
@@ -114,6 +115,12 @@ def population_completeness(raw: DataFrame) -> DataFrame:
     return out.withColumn("complete", (F.col("quarters") == 4) & (F.col("null_values") == 0))
 
 
+def set_apart_records(records: DataFrame, table: str = "contribution_quarantine") -> DataFrame:
+    """Write the records of :func:`record_quarantine` to their own table,
+    apart from the clean load, replacing its rows; returns the table."""
+    return replace_table(record_quarantine(records), table)
+
+
 def record_quarantine(records: DataFrame) -> DataFrame:
     """Raw records whose amount or year cannot be read, with both flags;
     all input columns are copied unchanged."""
@@ -222,8 +229,8 @@ FROM (SELECT monetary_amount, CASE
         WHEN regexp_full_match(monetary_amount, '-?\\d+(\\.\\d{1,2})?') THEN 'plain'
         WHEN regexp_full_match(monetary_amount, '\\s*-?\\d+(\\.\\d{1,2})?\\s*') THEN 'padded'
         WHEN regexp_full_match(monetary_amount, '\\s*-?\\d+\\.\\d{3,}\\s*') THEN 'sub_cent'
-        WHEN regexp_full_match(monetary_amount, '\\s*-?\\d{1,3}(,\\d{3})+(\\.\\d+)?\\s*') THEN 'thousands'
-        WHEN regexp_full_match(monetary_amount, '\\s*-?\\$-?(\\d+(\\.\\d+)?|\\d{1,3}(,\\d{3})+(\\.\\d+)?)\\s*') THEN 'currency'
+        WHEN regexp_full_match(monetary_amount, '-?\\d{1,3}(,\\d{3})+(\\.\\d+)?') THEN 'thousands'
+        WHEN regexp_full_match(monetary_amount, '-?\\$(-?\\d+(\\.\\d{1,2})?|-?\\d{1,3}(,\\d{3})+(\\.\\d+)?)') THEN 'currency'
         ELSE 'other' END AS shape
       FROM contribution_rows)
 GROUP BY shape"""

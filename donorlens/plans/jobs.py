@@ -177,7 +177,7 @@ future_year_records = _on_records(audits.future_year_records)
 repeated_records = _on_raw(audits.repeated_records)
 amount_format_audit = _on_raw(audits.amount_format_audit)
 population_completeness = _on_population_rows(audits.population_completeness)
-record_quarantine = _on_records(audits.record_quarantine)
+record_quarantine = _on_records(audits.set_apart_records)
 party_label_reconciliation = _on_raw(audits.party_label_reconciliation)
 district_name_variants = _on_raw(audits.district_name_variants)
 
