@@ -20,7 +20,9 @@ from donorlens.plans import (
     reports,
     staging,
 )
-from donorlens.domain import CONTRIBUTIONS_SCHEMA, POPULATION_SCHEMA
+from donorlens.domain import CONTRIBUTIONS_SCHEMA, EXPORT_HEADERS, POPULATION_SCHEMA, RAW_CONTRIBUTION_FIELDS
+from donorlens.sources.archives import zip_csv_records
+from donorlens.sources.delimited import read_csv, write_csv
 from donorlens.sources.tables import fresh_table, replace_table, shared_dir
 from donorlens.streaming import feeds
 
@@ -219,6 +221,36 @@ def source_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "source_archives")
 
 
+def zip_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of the contribution CSV members of the archives, with its
+    archive path; unreadable archives are left to ``archive_quarantine``."""
+    scan = zip_csv_records(source_archives(spark, data_dir), refresh.CONTRIBUTIONS_MEMBER, EXPORT_HEADERS)
+    return scan.where(F.col("error").isNull()).drop("error")
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw records' thirteen text fields written as header CSV and read
+    back by header name: a round trip of the CSV rules (quotes doubled,
+    padding kept; an empty field, quoted or not, reads as null)."""
+    folder = shared_dir(spark, "csv_scan")
+    write_csv(contribution_rows(spark, data_dir).select(*RAW_CONTRIBUTION_FIELDS), folder)
+    return read_csv(spark, folder, list(RAW_CONTRIBUTION_FIELDS))
+
+
+def contribution_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per raw record with the fields every job derives from it."""
+    recs = records(spark, data_dir)
+    return recs.select("recipient_id", "published_at", "contribution_date", "year",
+                       "contributor_province_code", F.col("district").alias("electoral_district"),
+                       "recipient_party", "amount")
+
+
+def population_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per regional estimate with its code, year, month and value."""
+    return models.population_records(population_rows(spark, data_dir)).select(
+        "ref_date", "geo", "province_code", "year", "month", "population")
+
+
 def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives that cannot be opened or decompressed."""
     return refresh.archive_quarantine(source_archives(spark, data_dir))
@@ -246,6 +278,12 @@ def staged_tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.staged_tsv_export(contributions_table(spark, data_dir), folder)
 
 
+def tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the contributions table as one ordered headerless TSV file."""
+    folder = shared_dir(spark, "tsv_export")
+    return staging.staged_tsv_export(contributions_table(spark, data_dir), folder, single_file=True)
+
+
 def table_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the contributions table, then load it into table ``contributions``."""
     folder = shared_dir(spark, "table_reload")

@@ -188,3 +188,29 @@ def with_sql(*ctes: str, query: str) -> str:
 ANNUAL_CONTRIBUTIONS_SQL = with_sql(CONTRIBUTION_RECORDS_SQL, CONTRIBUTIONS_SQL,
                                     query="SELECT * FROM contributions")
 ANNUAL_POPULATION_SQL = with_sql(POPULATION_SQL, query="SELECT * FROM population")
+
+# The thirteen text fields as a header CSV read returns them: an empty
+# field, quoted or not, reads as null.
+RAW_TEXT_FIELDS_SQL = """
+SELECT nullif(recipient_id, '') AS recipient_id,
+       nullif(recipient_type, '') AS recipient_type,
+       nullif(political_party_of_recipient, '') AS political_party_of_recipient,
+       nullif(electoral_district, '') AS electoral_district,
+       nullif(electoral_event, '') AS electoral_event,
+       nullif(fiscal_election_date, '') AS fiscal_election_date,
+       nullif(contributor_type, '') AS contributor_type,
+       nullif(contributor_city, '') AS contributor_city,
+       nullif(contributor_province, '') AS contributor_province,
+       nullif(contributor_postal_code, '') AS contributor_postal_code,
+       nullif(contribution_received_date, '') AS contribution_received_date,
+       nullif(monetary_amount, '') AS monetary_amount,
+       nullif(non_monetary_amount, '') AS non_monetary_amount
+FROM contribution_rows"""
+
+CONTRIBUTION_RECORDS_VIEW_SQL = with_sql(CONTRIBUTION_RECORDS_SQL, query="""
+SELECT recipient_id, published_at, contribution_date, CAST(year AS INTEGER) AS year, contributor_province_code,
+       district AS electoral_district, recipient_party, amount
+FROM records""")
+
+POPULATION_RECORDS_VIEW_SQL = with_sql(POPULATION_SQL, query="""
+SELECT ref_date, geo, province_code, year, month, population FROM population_records""")

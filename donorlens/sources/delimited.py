@@ -28,11 +28,28 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[
              **options) -> DataFrame:
     """Header CSV files as nullable string columns, with doubled quotes as
     the escape; select ``columns`` by header name when given."""
-    opts = {"header": "true", "escape": '"', "multiLine": "false", **options}
+    opts = {"header": "true", "escape": '"', "multiLine": "false",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **options}
     df = spark.read.options(**opts).csv(list(paths) if not isinstance(paths, str) else paths)
     return df.select(*columns) if columns else df
 
 
+# Header CSV written so that a header read gives back the same text: padding
+# kept, quotes doubled, an empty string quoted and a null left empty.
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_csv(df: DataFrame, folder: str) -> None:
+    """Replace ``folder`` with header CSV files of ``df``, one per partition."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
+
+
 def write_staged_tsv(df: DataFrame, folder: str, single_file: bool = False,
                      order: Sequence[str] | None = None) -> None:
     """Replace ``folder`` with headerless tab-separated files of ``df`` in
