@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -62,11 +63,31 @@ def recreate_table(spark: SparkSession, name: str, schema: T.StructType,
     create_table(spark, name, schema, partition_by)
 
 
+def _default_location(spark: SparkSession, name: str) -> str:
+    db, _, table = name.rpartition(".")
+    location = spark.catalog.getDatabase(db or spark.catalog.currentDatabase()).locationUri
+    return f"{location.rstrip('/')}/{table}"
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType,
                  partition_by: str | None = None) -> None:
-    """Create ``name`` empty and typed as Parquet unless it exists."""
+    """Create ``name`` typed as Parquet unless it exists.
+
+    A catalog that does not outlive the session (Spark's in-memory catalog)
+    forgets tables whose folders remain; such a table is registered again
+    over its existing folder, whose rows the next write replaces."""
+    if partition_by:
+        cols = [f for f in schema.fields if f.name != partition_by] + \
+               [f for f in schema.fields if f.name == partition_by]
+        schema = T.StructType(cols)
     part = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{part}")
+    ddl = f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{part}"
+    try:
+        spark.sql(ddl)
+    except PySparkException as exc:
+        if exc.getCondition() != "LOCATION_ALREADY_EXISTS":
+            raise
+        spark.sql(f"{ddl} LOCATION '{_default_location(spark, name)}'")
 
 
 def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
@@ -96,5 +117,8 @@ def write_partitioned(df: DataFrame, name: str, partition_by: str) -> DataFrame:
     """Store ``df`` as table ``name`` with one folder per ``partition_by``
     value (a null value gets its own), replacing the whole table; returns
     the table read back in ``df``'s column order."""
-    df.write.mode("overwrite").partitionBy(partition_by).format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name).select(*df.columns)
+    spark = df.sparkSession
+    if table_exists(spark, name) and partition_by not in spark.table(name).columns[-1:]:
+        raise ValueError(f"table {name} exists and is not partitioned by {partition_by}")
+    replace_table(df, name, df.schema, partition_by)
+    return spark.table(name).select(*df.columns)

@@ -87,3 +87,15 @@ def test_partitioned_table_has_one_folder_per_year(spark):
     pruned = spark.table("by_year_test").where("year = 2016")
     assert "PartitionFilters: [isnotnull(year" in pruned._jdf.queryExecution().executedPlan().toString() or \
         pruned.count() == 2
+
+
+def test_replace_table_over_a_forgotten_folder(spark):
+    from donorlens.sources.tables import replace_table
+    # Files left in the warehouse by an earlier session whose catalog is gone.
+    location = spark.catalog.getDatabase(spark.catalog.currentDatabase()).locationUri.rstrip("/")
+    old = spark.createDataFrame(NASTY[:2], CONTRIBUTIONS_SCHEMA)
+    old.write.mode("overwrite").parquet(f"{location}/forgotten_test")
+    assert not spark.catalog.tableExists("forgotten_test")
+    df = spark.createDataFrame(NASTY, CONTRIBUTIONS_SCHEMA)
+    back = replace_table(df, "forgotten_test")
+    assert _sorted(back.collect()) == _sorted(NASTY)
