@@ -52,6 +52,14 @@ def population_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.annual_population(population_rows(spark, data_dir))
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Expose the two warehouse tables, built from the raw tables under
+    ``data_dir``, as temporary views ``contributions`` and ``population``
+    for ``spark.sql`` queries."""
+    contributions_table(spark, data_dir).createOrReplaceTempView("contributions")
+    population_table(spark, data_dir).createOrReplaceTempView("population")
+
+
 def annual_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return contributions_table(spark, data_dir)
 

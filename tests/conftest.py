@@ -55,3 +55,9 @@ def duck(data_dir: str):
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+@pytest.fixture()
+def folder(request):
+    """One of the data folders, by name."""
+    return os.path.join(data_root(), request.param)

@@ -1,12 +1,14 @@
 """Approximate queries against exact brute-force answers."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from donorlens.plans import breakdowns, jobs
 
 
-def test_distinct_recipients_within_three_percent(spark, sf_dir):
-    recs = jobs.records(spark, sf_dir)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"], indirect=True)
+def test_distinct_recipients_within_three_percent(spark, folder):
+    recs = jobs.records(spark, folder)
     got = {r["year"]: (r["row_count"], r["approx_recipients"])
            for r in breakdowns.approx_distinct_recipients_by_year(recs).collect()}
     exact = {r["year"]: (r[1], r[2]) for r in recs.groupBy("year").agg(
@@ -17,8 +19,9 @@ def test_distinct_recipients_within_three_percent(spark, sf_dir):
         assert abs(approx - exact[y][1]) <= 0.03 * exact[y][1]
 
 
-def test_postal_codes_per_district_error_bounds(spark, sf_dir):
-    recs = jobs.records(spark, sf_dir)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"], indirect=True)
+def test_postal_codes_per_district_error_bounds(spark, folder):
+    recs = jobs.records(spark, folder)
     got = {r["district"]: r["approx_postal_codes"]
            for r in breakdowns.approx_postal_codes_per_district(recs).collect()}
     code = F.upper(F.regexp_replace("contributor_postal_code", r"\s+", ""))
@@ -31,8 +34,9 @@ def test_postal_codes_per_district_error_bounds(spark, sf_dir):
     assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
 
 
-def test_quantiles_rank_within_one_percent(spark, sf_dir):
-    recs = jobs.records(spark, sf_dir)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"], indirect=True)
+def test_quantiles_rank_within_one_percent(spark, folder):
+    recs = jobs.records(spark, folder)
     got = breakdowns.approx_amount_quantiles(recs).collect()
     amounts = {}
     for r in recs.where(F.col("amount").isNotNull()).select("recipient_party", "amount").collect():
@@ -50,8 +54,9 @@ def test_quantiles_rank_within_one_percent(spark, sf_dir):
                 <= 0.01 * n + 1
 
 
-def test_heavy_recipients_shares(spark, sf_dir):
-    raw = jobs.contribution_rows(spark, sf_dir)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"], indirect=True)
+def test_heavy_recipients_shares(spark, folder):
+    raw = jobs.contribution_rows(spark, folder)
     n = raw.count()
     exact = {r[0]: r[1] / n for r in raw.groupBy("recipient_id").count().collect()}
     got = {r[0]: r[1] for r in breakdowns.heavy_recipients(raw).collect()}

@@ -109,3 +109,11 @@ def test_province_code_is_idempotent(spark):
     assert once.collect() == twice.collect()
     assert [r[0] for r in once.collect()] == ["bc", "qubec", "\ton", "n_s", "", None]
     assert df.select(F.lit(1)).count() == 6
+
+
+def test_views_answer_sql(spark, sf_dir):
+    from donorlens.plans import jobs
+    jobs.register_views(spark, sf_dir)
+    got = spark.sql("SELECT count(*) FROM contributions").first()[0]
+    assert got == jobs.contributions_table(spark, sf_dir).count()
+    assert spark.sql("SELECT count(*) FROM population").first()[0] == jobs.population_table(spark, sf_dir).count()

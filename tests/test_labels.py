@@ -1,5 +1,6 @@
 """Spelling reconciliation of party and district labels."""
 
+import pytest
 from collections import Counter
 
 from donorlens.functions import fold_label
@@ -19,8 +20,9 @@ def test_fold_is_idempotent_and_merges_variants():
     assert len({fold_label(v, dashes=True) for v in labels[3:]}) == 1
 
 
-def test_party_reconciliation_against_python(spark, sf_dir):
-    raw = jobs.contribution_rows(spark, sf_dir)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"], indirect=True)
+def test_party_reconciliation_against_python(spark, folder):
+    raw = jobs.contribution_rows(spark, folder)
     got = {r[0]: tuple(r[1:]) for r in audits.party_label_reconciliation(raw).collect()}
     counts = Counter(r[0] for r in raw.select("political_party_of_recipient").collect() if r[0] is not None)
     groups = {}
@@ -34,15 +36,17 @@ def test_party_reconciliation_against_python(spark, sf_dir):
     assert set(got) == set(counts)
 
 
-def test_reconciled_totals_keep_grand_total(spark, sf_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"], indirect=True)
+def test_reconciled_totals_keep_grand_total(spark, folder):
     from pyspark.sql import functions as F
-    recon = jobs.party_totals_reconciled(spark, sf_dir)
+    recon = jobs.party_totals_reconciled(spark, folder)
     total = recon.agg(F.sum("monetary_amount")).first()[0]
-    assert total == jobs.contributions_table(spark, sf_dir).agg(F.sum("monetary_amount")).first()[0]
+    assert total == jobs.contributions_table(spark, folder).agg(F.sum("monetary_amount")).first()[0]
 
 
-def test_district_variants_against_python(spark, sf_dir):
-    raw = jobs.contribution_rows(spark, sf_dir)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"], indirect=True)
+def test_district_variants_against_python(spark, folder):
+    raw = jobs.contribution_rows(spark, folder)
     got = {r[0]: tuple(r[1:]) for r in audits.district_name_variants(raw).collect()}
     counts = Counter(r[0] for r in raw.select("electoral_district").collect() if r[0] is not None)
     folded = {v: fold_label(v, dashes=True) for v in counts}
