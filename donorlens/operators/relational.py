@@ -37,6 +37,22 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+# Largest side, in rows, that checked_broadcast ships to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` computed once and marked for broadcast when it has at most
+    ``max_rows`` rows; a larger result is returned unmarked, so the join
+    falls back to a shuffle join (with skew handling by adaptive execution).
+
+    For a small side derived from a large input (group statistics, a label
+    map), this keeps the large side from being shuffled at all."""
+    from donorlens.sources.tables import materialize
+    small = materialize(df, "broadcast_side")
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
 def rank_within(df: DataFrame, partition: Sequence[str], value: str, alias: str) -> DataFrame:
     """1 + number of rows of the same partition with a strictly larger
     non-null value (SQL ``rank`` by value descending); null for a null value."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from donorlens.domain import KNOWN_CODES, NATIONAL_TOTAL, PROVINCE_CODES, RAW_CONTRIBUTION_FIELDS
 from donorlens.functions import amount_shape, fold_text, normalize_code
+from donorlens.operators.relational import checked_broadcast
 from donorlens.plans.models import (
     CONTRIBUTION_RECORDS_SQL,
     POPULATION_SQL,
@@ -149,7 +150,7 @@ def party_label_reconciliation(raw: DataFrame) -> DataFrame:
 
 def party_totals_reconciled(records: DataFrame, reconciliation: DataFrame) -> DataFrame:
     """Annual counts and totals per canonical party; null party stays null."""
-    mapping = reconciliation.select("political_party_of_recipient", "canonical_party")
+    mapping = checked_broadcast(reconciliation.select("political_party_of_recipient", "canonical_party"))
     joined = records.join(mapping, "political_party_of_recipient", "left")
     return joined.groupBy("year", "canonical_party").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("amount").cast("decimal(38,2)").alias("monetary_amount"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from donorlens.domain import KNOWN_CODES
 from donorlens.functions import parse_amount, postal_area
 from donorlens.operators.quantiles import approx_quantiles, lower_quantile
-from donorlens.operators.relational import null_safe_join, rank_within
+from donorlens.operators.relational import checked_broadcast, null_safe_join, rank_within
 from donorlens.plans.models import CONTRIBUTION_RECORDS_SQL, with_sql
 
 D38 = "decimal(38,2)"
@@ -156,7 +156,7 @@ def approx_amount_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFr
 def amount_outliers(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Single amounts above mean + ``sigmas`` sample deviations of their
     year and party. Group statistics are aggregated first and joined back
-    (a small table, broadcast when the optimizer's size estimate allows)."""
+    (one row per year and party, broadcast after a size check)."""
     keys = ["year", "recipient_party"]
     r = records.where(F.col("amount").isNotNull())
     stats = r.groupBy(*keys).agg(
@@ -164,7 +164,7 @@ def amount_outliers(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
         F.avg(F.col("amount").cast("double")).alias("group_mean"),
         F.stddev_samp(F.col("amount").cast("double")).alias("group_stddev"),
     ).where(F.col("_n") >= 2)
-    joined = null_safe_join(r, stats, keys, "inner")
+    joined = null_safe_join(r, checked_broadcast(stats), keys, "inner")
     return joined.where(
         F.col("amount").cast("double") > F.col("group_mean") + sigmas * F.col("group_stddev")
     ).select("recipient_id", "published_at", "year", "recipient_party", "amount",

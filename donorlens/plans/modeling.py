@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from donorlens.functions import utc_date
 
 from donorlens.domain import KNOWN_CODES
-from donorlens.operators.relational import null_safe_join
+from donorlens.operators.relational import checked_broadcast, null_safe_join
 from donorlens.plans.models import CONTRIBUTION_RECORDS_SQL, CONTRIBUTIONS_SQL, with_sql
 from donorlens.plans.reports import as_of_year
 
@@ -126,7 +126,8 @@ def contribution_anomaly_scores(records: DataFrame) -> DataFrame:
     g = r.groupBy("year", "recipient_party").agg(
         F.avg("_a").alias("_gm"), F.stddev_samp("_a").alias("_gs"))
     rc = r.groupBy("recipient_id").agg(F.avg("_a").alias("_rm"), F.stddev_samp("_a").alias("_rs"))
-    j = null_safe_join(r, g, ["year", "recipient_party"], "left").join(rc, "recipient_id", "left")
+    j = null_safe_join(r, checked_broadcast(g), ["year", "recipient_party"], "left").join(
+        checked_broadcast(rc), "recipient_id", "left")
     z_group = F.coalesce(F.try_divide(F.col("_a") - F.col("_gm"), F.when(F.col("_gs") > 0, F.col("_gs"))),
                          F.lit(0.0))
     z_rec = F.coalesce(F.try_divide(F.col("_a") - F.col("_rm"), F.when(F.col("_rs") > 0, F.col("_rs"))),
