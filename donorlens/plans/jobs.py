@@ -7,6 +7,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorlens.sources.tables import table as catalog_table
+
 from donorlens.plans import (
     analytics,
     audits,
@@ -389,4 +391,4 @@ def population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = None
     for d in decades:
         out = history.population_upsert(raw.where(decade == d))
-    return out if out is not None else spark.table("population")
+    return out if out is not None else catalog_table(spark, "population")

@@ -48,18 +48,30 @@ def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def qualified(spark: SparkSession, name: str) -> str:
+    """``name`` qualified with the current database, so that a temporary
+    view of the same name never stands in for the catalog table."""
+    return name if "." in name else f"{spark.catalog.currentDatabase()}.{name}"
+
+
+def table(spark: SparkSession, name: str) -> DataFrame:
+    """The catalog table ``name`` (never a temporary view)."""
+    return spark.table(qualified(spark, name))
+
+
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    db, _, t = qualified(spark, name).rpartition(".")
+    return spark.catalog.tableExists(t, db)
 
 
 def recreate_table(spark: SparkSession, name: str, schema: T.StructType,
                    partition_by: str | None = None) -> None:
     """Drop ``name`` if present and create it empty, typed, as Parquet."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(spark, name)}")
     create_table(spark, name, schema, partition_by)
 
 
@@ -81,6 +93,7 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType,
                [f for f in schema.fields if f.name == partition_by]
         schema = T.StructType(cols)
     part = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+    name = qualified(spark, name)
     ddl = f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{part}"
     try:
         spark.sql(ddl)
@@ -100,6 +113,7 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
     schema = schema or df.schema
     if not table_exists(spark, name):
         create_table(spark, name, schema, partition_by)
+    name = qualified(spark, name)
     cols = spark.table(name).columns
     df.select(*cols).write.insertInto(name, overwrite=True)
     spark.catalog.refreshTable(name)
@@ -109,6 +123,7 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
 def fresh_table(spark: SparkSession, name: str) -> DataFrame:
     """Table ``name`` with its file listing refreshed, for reading a table
     that another session (such as a streaming batch) has rewritten."""
+    name = qualified(spark, name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
 
@@ -118,7 +133,7 @@ def write_partitioned(df: DataFrame, name: str, partition_by: str) -> DataFrame:
     value (a null value gets its own), replacing the whole table; returns
     the table read back in ``df``'s column order."""
     spark = df.sparkSession
-    if table_exists(spark, name) and partition_by not in spark.table(name).columns[-1:]:
+    if table_exists(spark, name) and partition_by not in table(spark, name).columns[-1:]:
         raise ValueError(f"table {name} exists and is not partitioned by {partition_by}")
     replace_table(df, name, df.schema, partition_by)
-    return spark.table(name).select(*df.columns)
+    return table(spark, name).select(*df.columns)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorlens.sources.tables import table as catalog_table
+
 from donorlens.functions import utc_date
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -68,7 +70,7 @@ def replace_keys(updates: DataFrame, table: str, keys: Sequence[str]) -> None:
     if not table_exists(spark, table):
         replace_table(updates, table)
         return
-    current = spark.table(table)
+    current = catalog_table(spark, table)
     cond = [current[k].eqNullSafe(updates[k]) for k in keys]
     kept = current.join(updates.select(*keys), cond, "left_anti")
     merged = materialize(kept.unionByName(updates.select(*current.columns)))

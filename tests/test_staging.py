@@ -99,3 +99,13 @@ def test_replace_table_over_a_forgotten_folder(spark):
     df = spark.createDataFrame(NASTY, CONTRIBUTIONS_SCHEMA)
     back = replace_table(df, "forgotten_test")
     assert _sorted(back.collect()) == _sorted(NASTY)
+
+
+def test_temporary_view_never_stands_in_for_the_table(spark):
+    from donorlens.sources.tables import replace_table
+    df = spark.createDataFrame(NASTY, CONTRIBUTIONS_SCHEMA)
+    replace_table(df, "shadowed_test")
+    spark.createDataFrame([(1,)], "x int").createOrReplaceTempView("shadowed_test")
+    back = replace_table(df.limit(3), "shadowed_test")
+    assert back.count() == 3 and back.columns == df.columns
+    spark.catalog.dropTempView("shadowed_test")
