@@ -64,8 +64,11 @@ def test_scan_matches_csv_reader(spark, scratch_dir):
     doubled = once.select("year", "contributor_province_code", "electoral_district", "recipient_party",
                           (F.col("monetary_amount") * 2).cast("decimal(28,2)").alias("monetary_amount"))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, doubled.collect()), key=str)
-    first = scan.where(F.col("error").isNull()).columns
-    assert "recipient_id" in first and "Extra" not in first
+    good = scan.where(F.col("error").isNull())
+    assert "Extra" not in good.columns
+    # The byte-order mark sits before the first header of a.zip; its first column must still bind.
+    ids = sorted(r[0] for r in good.where(F.col("path").endswith("a.zip")).select("recipient_id").collect())
+    assert ids == ["1", "2", "3", "4"]
 
 
 def test_truncated_member_is_an_error_not_partial(spark, scratch_dir):

@@ -30,3 +30,9 @@ def test_top_k_is_take_ordered(spark, sf_dir):
     text = jobs.top_districts(spark, sf_dir)._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "TakeOrderedAndProject" in text
+
+
+def test_per_capita_join_is_a_broadcast(spark, sf_dir):
+    df = jobs.province_per_capita(spark, sf_dir)
+    df.collect()
+    assert "BroadcastHashJoin" in _plan(df)
