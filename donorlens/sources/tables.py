@@ -27,16 +27,6 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "donorlens", *parts, uuid.uuid4().hex])
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable location."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        base = sc.getConf().get("spark.checkpoint.dir", None)
-        if not base:
-            base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        sc.setCheckpointDir(base)
-
-
 def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
     """Compute ``df`` once into Parquet files in the shared checkpoint
     folder and return a frame that reads them, independent of the inputs'
