@@ -7,6 +7,11 @@ double-counting records. Results reach catalog tables through
 ``foreachBatch``: the annual table is rewritten from the complete state
 each batch; monitors replace only the keys a batch updated. Both writes are
 idempotent per batch, so a batch replayed after a failure changes nothing.
+
+No watermark is set: records arrive up to years after their contribution
+date and every one must count, so state is kept for every group. That state
+is bounded by the number of groups (years, provinces, districts, parties or
+export dates), not by the number of records.
 """
 
 from __future__ import annotations
