@@ -192,7 +192,8 @@ SELECT year, province_code, count(*) AS row_count, count(DISTINCT population) AS
 FROM population GROUP BY ALL HAVING count(*) > 1""")
 
 FUTURE_YEAR_RECORDS_SQL = with_sql(*_R, query="""
-SELECT recipient_id, contribution_received_date, fiscal_election_date, monetary_amount, published_at,
+SELECT recipient_id, contribution_received_date, fiscal_election_date, monetary_amount,
+       timezone('UTC', published_at) AS published_at,
        CAST(year AS INTEGER) AS year
 FROM records WHERE year > year(current_date)""")
 
@@ -213,7 +214,7 @@ SELECT sha256(concat(
          coalesce(strlen(non_monetary_amount) || ':' || non_monetary_amount, '~'))) AS record_key,
        recipient_id, contribution_received_date, monetary_amount, contributor_postal_code,
        count(*) AS copies, count(DISTINCT published_at) AS exports,
-       min(published_at) AS first_published, max(published_at) AS last_published
+       timezone('UTC', min(published_at)) AS first_published, timezone('UTC', max(published_at)) AS last_published
 FROM contribution_rows
 GROUP BY recipient_id, recipient_type, political_party_of_recipient, electoral_district, electoral_event,
          fiscal_election_date, contributor_type, contributor_city, contributor_province,
@@ -245,6 +246,6 @@ FROM population_records GROUP BY ALL""")
 RECORD_QUARANTINE_SQL = with_sql(*_R, query="""
 SELECT recipient_id, recipient_type, political_party_of_recipient, electoral_district, electoral_event,
        fiscal_election_date, contributor_type, contributor_city, contributor_province, contributor_postal_code,
-       contribution_received_date, monetary_amount, non_monetary_amount, published_at,
+       contribution_received_date, monetary_amount, non_monetary_amount, timezone('UTC', published_at) AS published_at,
        monetary_amount IS NOT NULL AND amount IS NULL AS bad_amount, year IS NULL AS bad_year
 FROM records WHERE (monetary_amount IS NOT NULL AND amount IS NULL) OR year IS NULL""")

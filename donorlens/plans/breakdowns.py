@@ -276,7 +276,7 @@ AMOUNT_OUTLIERS_SQL = with_sql(*_R, """stats AS (
   SELECT year, recipient_party, avg(CAST(amount AS DOUBLE)) AS group_mean,
          stddev_samp(CAST(amount AS DOUBLE)) AS group_stddev
   FROM records WHERE amount IS NOT NULL GROUP BY ALL HAVING count(*) >= 2)""", query="""
-SELECT r.recipient_id, r.published_at, CAST(r.year AS INTEGER) AS year, r.recipient_party, r.amount,
+SELECT r.recipient_id, timezone('UTC', r.published_at) AS published_at, CAST(r.year AS INTEGER) AS year, r.recipient_party, r.amount,
        s.group_mean, s.group_stddev
 FROM records r JOIN stats s
   ON r.year IS NOT DISTINCT FROM s.year AND r.recipient_party IS NOT DISTINCT FROM s.recipient_party

@@ -208,7 +208,7 @@ SELECT nullif(recipient_id, '') AS recipient_id,
 FROM contribution_rows"""
 
 CONTRIBUTION_RECORDS_VIEW_SQL = with_sql(CONTRIBUTION_RECORDS_SQL, query="""
-SELECT recipient_id, published_at, contribution_date, CAST(year AS INTEGER) AS year, contributor_province_code,
+SELECT recipient_id, timezone('UTC', published_at) AS published_at, contribution_date, CAST(year AS INTEGER) AS year, contributor_province_code,
        district AS electoral_district, recipient_party, amount
 FROM records""")
 
