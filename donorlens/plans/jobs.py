@@ -381,14 +381,19 @@ def weekly_upsert_contributions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the estimates into an emptied table ``population`` one decade
-    of reference dates at a time, latest decade first."""
+    of reference dates at a time, latest decade first, then rerun the first
+    decade's batch (skipped, as it is recorded)."""
     raw = population_rows(spark, data_dir)
     replace_table(spark.createDataFrame([], POPULATION_SCHEMA), "population")
     replace_table(spark.createDataFrame([], "year int, province_code string, month string, population int"),
                   "population_latest_months")
+    replace_table(spark.createDataFrame([], history.POPULATION_LEDGER_SCHEMA), "population_applied_batches")
     decade = F.substring("ref_date", 1, 3)
     decades = sorted((r[0] for r in raw.select(decade).distinct().collect()), reverse=True)
     out = None
     for d in decades:
-        out = history.population_upsert(raw.where(decade == d))
+        out = history.population_upsert(raw.where(decade == d), batch_id=f"{d}0s")
+    # Rerunning a recorded batch changes nothing.
+    if decades:
+        out = history.population_upsert(raw.where(decade == decades[0]), batch_id=f"{decades[0]}0s")
     return out if out is not None else catalog_table(spark, "population")

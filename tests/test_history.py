@@ -82,3 +82,23 @@ def test_weekly_upsert_completes_an_interrupted_run(spark, sf_dir, scratch_dir):
     assert _sorted(spark.table(table)) == _sorted(models.annual_contributions(raw))
     history.apply_exports(raw, table, ledger)
     assert _sorted(spark.table(table)) == _sorted(models.annual_contributions(raw))
+
+
+def test_population_upsert_batches_are_idempotent_and_recoverable(spark, sf_dir, scratch_dir):
+    import os
+    raw = jobs.population_rows(spark, sf_dir)
+    want = _sorted(models.annual_population(raw))
+    decade = F.substring("ref_date", 1, 3)
+    decades = sorted(r[0] for r in raw.select(decade).distinct().collect())
+    table = "pop_ids"
+    for d in decades[:-1]:
+        history.population_upsert(raw.where(decade == d), table, batch_id=d)
+    history.population_upsert(raw.where(decade == decades[0]), table, batch_id=decades[0])
+    # The last batch staged its merged state and announced it, then stopped.
+    staged = os.path.join(scratch_dir, "pop_merge")
+    full = models.latest_estimates(models.population_records(raw)).select(
+        "year", "province_code", "month", "population")
+    full.write.parquet(staged)
+    history._append_ledger(spark, f"{table}_applied_batches", [decades[-1]], staged, "pending")
+    history.population_upsert(raw.where(decade == decades[-1]), table, batch_id=decades[-1])
+    assert _sorted(spark.table(f"default.{table}")) == want
