@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from donorlens.domain import CONTRIBUTIONS_ORDER, RAW_CONTRIBUTION_FIELDS
 from donorlens.operators.quality import (

@@ -21,15 +21,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from donorlens.sources.tables import table as catalog_table
-
-from donorlens.functions import utc_date
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from donorlens.functions import utc_date
 from donorlens.plans.models import annual_contributions, contribution_records
-from donorlens.sources.tables import materialize, replace_table, table_exists
+from donorlens.sources.tables import materialize, replace_table, table as catalog_table, table_exists
 
 
 def read_feed(spark: SparkSession, path: str, schema: T.StructType,
