@@ -74,10 +74,20 @@ def record_key(*cols: str) -> F.Column:
 
 def repeated_records(raw: DataFrame) -> DataFrame:
     """Records occurring more than once (all thirteen source fields equal,
-    null equal to null), with their copies and export span. A partial
-    aggregate collapses copies before the shuffle."""
+    null equal to null), with their copies and export span.
+
+    Two passes keep the shuffle small and the grouping exact: first every
+    record is reduced to a 64-bit hash of its fields and counted per hash
+    (16 bytes per record cross the network, not the record's text); then
+    only records whose hash occurs more than once are grouped by the
+    fields themselves. Equal records always share a hash, so no repeat is
+    missed; records that merely collide are told apart by the second pass."""
     fields = list(RAW_CONTRIBUTION_FIELDS)
-    groups = raw.groupBy(*fields).agg(
+    h = F.xxhash64(*fields)
+    repeated_hashes = raw.groupBy(h.alias("_h")).agg(F.count(F.lit(1)).alias("_n")) \
+        .where(F.col("_n") > 1).select("_h")
+    candidates = raw.withColumn("_h", h).join(checked_broadcast(repeated_hashes), "_h", "left_semi")
+    groups = candidates.groupBy(*fields).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("published_at").alias("exports"),
         F.min("published_at").alias("first_published"),
