@@ -17,7 +17,19 @@ def lower_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float,
     the window that accumulates the counts sees each distinct value once;
     a hot group costs its number of distinct values, not its rows.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = value_counts(df, keys, value)
+    return lower_quantile_of_counts(counts, keys, value, q, alias)
+
+
+def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Rows per (group, non-null value) as ``_n``: a partial aggregate, so
+    its size is the number of distinct values per group."""
+    return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def lower_quantile_of_counts(counts: DataFrame, keys: Sequence[str], value: str, q: float,
+                             alias: str) -> DataFrame:
+    """:func:`lower_quantile` from a :func:`value_counts` table."""
     w_group = Window.partitionBy(*keys)
     w_cum = w_group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     acc = counts.select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from donorlens.domain import KNOWN_CODES
 from donorlens.functions import parse_amount, postal_area
-from donorlens.operators.quantiles import approx_quantiles, lower_quantile
+from donorlens.operators.quantiles import approx_quantiles, lower_quantile_of_counts, value_counts
 from donorlens.operators.relational import checked_broadcast, null_safe_join, rank_within
 from donorlens.plans.models import CONTRIBUTION_RECORDS_SQL, with_sql
 
@@ -132,16 +132,18 @@ def refund_summary(records: DataFrame) -> DataFrame:
 
 def contribution_size_stats(records: DataFrame) -> DataFrame:
     """Count, mean, exact lower median and extremes of single amounts per
-    year and party."""
+    year and party. One pass over the records counts rows per (group,
+    amount); every statistic is then derived from that table, whose size is
+    the number of distinct amounts per group, not the number of rows."""
     keys = ["year", "recipient_party"]
-    r = records.where(F.col("amount").isNotNull())
-    stats = r.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("contributions"),
-        F.avg(F.col("amount").cast("double")).alias("mean_amount"),
+    counts = value_counts(records, keys, "amount")
+    stats = counts.groupBy(*keys).agg(
+        F.sum("_n").alias("contributions"),
+        (F.sum(F.col("amount") * F.col("_n")).cast("double") / F.sum("_n")).alias("mean_amount"),
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
     )
-    median = lower_quantile(r, keys, "amount", 0.5, "median_amount")
+    median = lower_quantile_of_counts(counts, keys, "amount", 0.5, "median_amount")
     joined = null_safe_join(stats, median, keys, "left")
     return joined.select(*keys, "contributions", "mean_amount", "median_amount", "min_amount",
                          "max_amount")
