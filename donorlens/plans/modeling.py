@@ -66,7 +66,8 @@ def _unique_labels(labels: list[str]) -> list[str]:
 def _party_grid(c: DataFrame, value: F.Column) -> tuple[DataFrame, list[str]]:
     """District-by-party pivot keyed by a party index, so party names that
     differ only in case stay apart; returns the grid and the party labels
-    in column order. Parties are a small dimension (the pivot caps them)."""
+    in column order. Parties are a small dimension: the grid has one column
+    per party."""
     party = F.coalesce(F.col("recipient_party"), F.lit("(no party)"))
     c = c.withColumn("_party", party)
     index = c.select("_party").distinct().withColumn(
