@@ -16,6 +16,7 @@ from donorlens.functions import utc_date
 from donorlens.operators.relational import checked_broadcast, null_safe_join
 from donorlens.plans.models import CONTRIBUTION_RECORDS_SQL, CONTRIBUTIONS_SQL, with_sql
 from donorlens.plans.reports import as_of_year
+from donorlens.sources.tables import materialize
 
 FIRST_YEAR = 2004
 
@@ -121,11 +122,19 @@ def contribution_anomaly_scores(records: DataFrame) -> DataFrame:
     """Score each readable contribution for unusual amount (against its
     year and party and against its recipient), late or future dating and
     an unknown province. Statistics are aggregated per group and joined
-    back, so hot groups are never gathered in one task."""
+    back, so hot groups are never gathered in one task; both statistics
+    tables come from one pass over the records (grouping sets)."""
     r = records.where(F.col("amount").isNotNull()).withColumn("_a", F.col("amount").cast("double"))
-    g = r.groupBy("year", "recipient_party").agg(
-        F.avg("_a").alias("_gm"), F.stddev_samp("_a").alias("_gs"))
-    rc = r.groupBy("recipient_id").agg(F.avg("_a").alias("_rm"), F.stddev_samp("_a").alias("_rs"))
+    stats = materialize(
+        r.groupingSets([["year", "recipient_party"], ["recipient_id"]], "year", "recipient_party",
+                       "recipient_id")
+        .agg(F.grouping_id().alias("_set"), F.avg("_a").alias("_m"), F.stddev_samp("_a").alias("_s")),
+        "anomaly_statistics")
+    # grouping_id is 1 for the (year, party) set (recipient_id aggregated away), 6 for recipients.
+    g = stats.where(F.col("_set") == 1).select(
+        "year", "recipient_party", F.col("_m").alias("_gm"), F.col("_s").alias("_gs"))
+    rc = stats.where(F.col("_set") == 6).select(
+        "recipient_id", F.col("_m").alias("_rm"), F.col("_s").alias("_rs"))
     j = null_safe_join(r, checked_broadcast(g), ["year", "recipient_party"], "left").join(
         checked_broadcast(rc), "recipient_id", "left")
     z_group = F.coalesce(F.try_divide(F.col("_a") - F.col("_gm"), F.when(F.col("_gs") > 0, F.col("_gs"))),
