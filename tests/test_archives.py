@@ -105,3 +105,31 @@ def test_refresh_keeps_old_table_when_empty(spark, scratch_dir):
     with pytest.raises(EmptyTableError):
         refresh.contributions_refresh(e, "2017-06-01", table=table, quarantine_table=None)
     assert sorted(map(tuple, spark.table(table).collect()), key=str) == first
+
+
+def test_population_refresh_equals_table_build(spark, sf_dir):
+    from donorlens.plans import jobs, models, refresh
+    archives = jobs.source_archives(spark, sf_dir)
+    from_zip = refresh.population_refresh(archives, table="population_from_zip_test")
+    from_table = models.annual_population(jobs.population_rows(spark, sf_dir))
+    assert sorted(map(tuple, from_zip.collect()), key=str) == sorted(map(tuple, from_table.collect()), key=str)
+
+
+def test_scan_equals_python_parse_of_the_archives(spark, sf_dir):
+    import csv as pycsv
+    from collections import Counter
+
+    from donorlens.plans import jobs
+    want = Counter()
+    for row in jobs.source_archives(spark, sf_dir).select("path", "content").collect():
+        try:
+            zf = zipfile.ZipFile(io.BytesIO(row["content"]))
+            members = [m for m in zf.namelist() if m.endswith("contributions_full.csv")]
+            texts = [zf.read(m).decode("utf-8-sig") for m in members]
+        except zipfile.BadZipFile:
+            continue
+        for text in texts:
+            for rec in pycsv.DictReader(io.StringIO(text, newline="")):
+                want[(row["path"],) + tuple(rec.get(h) or None for h in EXPORT_HEADERS)] += 1
+    got = Counter(tuple(r) for r in jobs.zip_csv_scan(spark, sf_dir).collect())
+    assert got == want and sum(got.values()) > 0
