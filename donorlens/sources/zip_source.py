@@ -1,0 +1,118 @@
+"""A Spark data source for CSV members of zip archives on a file system
+mounted on every node (``spark.read.format("zipcsv")``).
+
+Unlike the ``binaryFile`` listing scanned by ``archives.zip_csv_records``,
+archives are never loaded whole: the planner lists each archive's matching
+members and makes one input partition per member, so a large archive with
+several members is read by several tasks, each streaming its member from
+disk. Archives that cannot be opened give one row with ``error`` set, as in
+``zip_csv_records``.
+
+Options: ``path`` (a glob of archive files), ``member`` (a file-name glob,
+default ``*.csv``) and ``columns`` (JSON object mapping CSV header names to
+output names).
+"""
+
+from __future__ import annotations
+
+import csv
+import fnmatch
+import glob
+import io
+import json
+import posixpath
+import sys
+import zipfile
+import zlib
+
+from pyspark.cloudpickle import register_pickle_by_value
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+
+# Runs inside Python workers; ship by value so executors need no install.
+register_pickle_by_value(sys.modules[__name__])
+
+
+class MemberPartition(InputPartition):
+    """One CSV member of one archive, or an archive that failed to open."""
+
+    def __init__(self, path: str, member: str | None, error: str | None = None):
+        super().__init__((path, member))
+        self.path, self.member, self.error = path, member, error
+
+
+class ZipCsvDataSource(DataSource):
+    """``zipcsv``: rows of the CSV members of zip archives."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "zipcsv"
+
+    def _outputs(self) -> list[str]:
+        return list(dict.fromkeys(json.loads(self.options["columns"]).values()))
+
+    def schema(self) -> str:
+        cols = ["path", *self._outputs(), "error"]
+        return ", ".join(f"`{c}` string" for c in cols)
+
+    def reader(self, schema) -> DataSourceReader:
+        return ZipCsvReader(self.options, self._outputs())
+
+
+class ZipCsvReader(DataSourceReader):
+    def __init__(self, options, outputs: list[str]):
+        self.pattern = options["path"]
+        self.member = options.get("member", "*.csv")
+        self.columns = json.loads(options["columns"])
+        self.outputs = outputs
+
+    def partitions(self):
+        parts = []
+        for path in sorted(glob.glob(self.pattern, recursive=True)):
+            try:
+                with zipfile.ZipFile(path) as zf:
+                    names = [m.filename for m in zf.infolist()
+                             if not m.filename.endswith("/")
+                             and fnmatch.fnmatchcase(posixpath.basename(m.filename), self.member)]
+            except (zipfile.BadZipFile, OSError) as exc:
+                parts.append(MemberPartition(path, None, f"{type(exc).__name__}: {exc}"))
+                continue
+            parts.extend(MemberPartition(path, n) for n in names)
+        return parts
+
+    def read(self, partition: MemberPartition):
+        width = len(self.outputs)
+        if partition.error is not None:
+            yield (partition.path, *([None] * width), partition.error)
+            return
+        try:
+            with zipfile.ZipFile(partition.path) as zf:
+                # Verify the member completely (CRC and length) before any row
+                # is emitted, so a damaged member never yields partial records.
+                with zf.open(partition.member) as raw:
+                    while raw.read(1 << 20):
+                        pass
+                with zf.open(partition.member) as raw:
+                    reader = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", newline=""))
+                    header = next(reader, None)
+                    if header is None:
+                        return
+                    pos = {o: None for o in self.outputs}
+                    for i, h in enumerate(header):
+                        out = self.columns.get(h.strip())
+                        if out is not None and pos[out] is None:
+                            pos[out] = i
+                    index = [pos[o] for o in self.outputs]
+                    for row in reader:
+                        if row:
+                            n = len(row)
+                            yield (partition.path,
+                                   *[(row[i] or None) if i is not None and i < n else None for i in index],
+                                   None)
+        except (zipfile.BadZipFile, zlib.error, EOFError, OSError) as exc:
+            yield (partition.path, *([None] * width), f"{type(exc).__name__}: {exc}")
+
+
+def register(spark: SparkSession) -> None:
+    """Make ``spark.read.format("zipcsv")`` available in this session."""
+    spark.dataSource.register(ZipCsvDataSource)

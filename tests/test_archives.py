@@ -133,3 +133,28 @@ def test_scan_equals_python_parse_of_the_archives(spark, sf_dir):
                 want[(row["path"],) + tuple(rec.get(h) or None for h in EXPORT_HEADERS)] += 1
     got = Counter(tuple(r) for r in jobs.zip_csv_scan(spark, sf_dir).collect())
     assert got == want and sum(got.values()) > 0
+
+
+def test_zip_data_source_matches_binary_scan(spark, scratch_dir):
+    import json
+
+    from donorlens.sources import zip_source
+    folder = os.path.join(scratch_dir, "zips")
+    os.makedirs(folder)
+    _zip(os.path.join(folder, "a.zip"), {"x/contributions_full.csv": _csv(HEADER, ROWS, bom=True),
+                                         "readme.txt": b"not data"})
+    _zip(os.path.join(folder, "b.zip"), {"contributions_full.csv": _csv(HEADER[::-1], [r[::-1] for r in ROWS],
+                                                                        crlf=True)})
+    with open(os.path.join(folder, "broken.zip"), "wb") as fh:
+        fh.write(b"PK\x03\x04 truncated")
+    zip_source.register(spark)
+    via_source = (spark.read.format("zipcsv").option("path", os.path.join(folder, "*.zip"))
+                  .option("member", "contributions_full.csv").option("columns", json.dumps(EXPORT_HEADERS))
+                  .load())
+    via_binary = zip_csv_records(read_archives(spark, folder), "contributions_full.csv", EXPORT_HEADERS)
+
+    def norm(df):
+        return sorted((tuple(r[1:-1]) + (r[-1] is not None, os.path.basename(r[0])) for r in df.collect()),
+                      key=str)
+    assert norm(via_source) == norm(via_binary)
+    assert sum(1 for r in via_source.collect() if r["error"]) == 1
