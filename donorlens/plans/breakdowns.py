@@ -269,7 +269,7 @@ WHERE refund_rows > 0""")
 
 CONTRIBUTION_SIZE_STATS_SQL = with_sql(*_R, query="""
 SELECT CAST(year AS INTEGER) AS year, recipient_party, count(*) AS contributions,
-       avg(CAST(amount AS DOUBLE)) AS mean_amount,
+       CAST(sum(amount) AS DOUBLE) / count(*) AS mean_amount,
        CAST(quantile_disc(amount, 0.5) AS DECIMAL(18, 2)) AS median_amount,
        min(amount) AS min_amount, max(amount) AS max_amount
 FROM records WHERE amount IS NOT NULL GROUP BY ALL""")
