@@ -54,8 +54,7 @@ def _ddl(schema: T.StructType) -> str:
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    db, _, t = qualified(spark, name).rpartition(".")
-    return spark.catalog.tableExists(t, db)
+    return spark.catalog.tableExists(qualified(spark, name))
 
 
 def recreate_table(spark: SparkSession, name: str, schema: T.StructType,
