@@ -73,69 +73,73 @@ def party_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.party_trend(contributions_table(spark, data_dir))
 
 
-def top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_districts(contributions_table(spark, data_dir))
+def top_districts(spark: SparkSession, data_dir: str, as_of=None, k: int = 10) -> DataFrame:
+    return reports.top_districts(contributions_table(spark, data_dir), as_of, k)
 
 
-def province_per_1000(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.province_per_1000(contributions_table(spark, data_dir), population_table(spark, data_dir))
+def province_per_1000(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
+    return reports.province_per_1000(contributions_table(spark, data_dir), population_table(spark, data_dir),
+                                     year)
 
 
-def trend_per_1000(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trend_per_1000(contributions_table(spark, data_dir), population_table(spark, data_dir))
+def trend_per_1000(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return reports.trend_per_1000(contributions_table(spark, data_dir), population_table(spark, data_dir),
+                                  as_of)
 
 
-def province_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.province_per_capita(contributions_table(spark, data_dir), population_table(spark, data_dir))
+def province_per_capita(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
+    return reports.province_per_capita(contributions_table(spark, data_dir), population_table(spark, data_dir),
+                                       year)
 
 
-def trend_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.trend_per_capita(contributions_table(spark, data_dir), population_table(spark, data_dir))
+def trend_per_capita(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return reports.trend_per_capita(contributions_table(spark, data_dir), population_table(spark, data_dir),
+                                    as_of)
 
 
 def _on_contributions(fn):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(contributions_table(spark, data_dir))
+    def job(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+        return fn(contributions_table(spark, data_dir), **params)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
 def _on_both(fn):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(contributions_table(spark, data_dir), population_table(spark, data_dir))
+    def job(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+        return fn(contributions_table(spark, data_dir), population_table(spark, data_dir), **params)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
 def _on_records(fn):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(records(spark, data_dir))
+    def job(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+        return fn(records(spark, data_dir), **params)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
 def _on_raw(fn):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(contribution_rows(spark, data_dir))
+    def job(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+        return fn(contribution_rows(spark, data_dir), **params)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
 def _on_population_rows(fn):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(population_rows(spark, data_dir))
+    def job(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+        return fn(population_rows(spark, data_dir), **params)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
 
 
 def _on_population(fn):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return fn(population_table(spark, data_dir))
+    def job(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+        return fn(population_table(spark, data_dir), **params)
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
@@ -209,9 +213,10 @@ def check_has_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def check_future_years(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_future_years(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Count future-year rows of both tables and warn."""
-    rows = checks.check_future_years(contributions_table(spark, data_dir), population_table(spark, data_dir))
+    rows = checks.check_future_years(contributions_table(spark, data_dir), population_table(spark, data_dir),
+                                     as_of)
     return spark.createDataFrame(rows, "table_name string, future_rows bigint")
 
 
@@ -265,19 +270,19 @@ def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.archive_quarantine(source_archives(spark, data_dir))
 
 
-def contributions_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def contributions_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Rebuild table ``contributions`` from the zipped exports."""
-    return refresh.contributions_refresh(source_archives(spark, data_dir))
+    return refresh.contributions_refresh(source_archives(spark, data_dir), as_of)
 
 
-def population_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Rebuild table ``population`` from the zipped estimates."""
-    return refresh.population_refresh(source_archives(spark, data_dir))
+    return refresh.population_refresh(source_archives(spark, data_dir), as_of)
 
 
-def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Rebuild and check both tables; returns the check rows."""
-    rows = refresh.full_refresh(source_archives(spark, data_dir))
+    rows = refresh.full_refresh(source_archives(spark, data_dir), as_of)
     return refresh.check_rows_frame(spark, rows)
 
 
@@ -356,14 +361,15 @@ CHANGES_BEFORE = "2015-01-01T00:00:00Z"
 CHANGES_AFTER = "2016-01-01T00:00:00Z"
 
 
-def contributions_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The contributions table as it stood at the start of 2016."""
-    return history.contributions_as_of(contribution_rows(spark, data_dir), AS_OF_CUTOFF)
+def contributions_as_of(spark: SparkSession, data_dir: str, cutoff: str = AS_OF_CUTOFF) -> DataFrame:
+    """The contributions table as it stood at ``cutoff`` (default: the start of 2016)."""
+    return history.contributions_as_of(contribution_rows(spark, data_dir), cutoff)
 
 
-def snapshot_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Annual totals changed by the exports published during 2015."""
-    return history.snapshot_change_report(contribution_rows(spark, data_dir), CHANGES_BEFORE, CHANGES_AFTER)
+def snapshot_change_report(spark: SparkSession, data_dir: str, before: str = CHANGES_BEFORE,
+                           after: str = CHANGES_AFTER) -> DataFrame:
+    """Annual totals changed between two export times (default: during 2015)."""
+    return history.snapshot_change_report(contribution_rows(spark, data_dir), before, after)
 
 
 def weekly_upsert_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,3 +16,13 @@ def test_cli_writes_a_result(spark, sf_dir, scratch_dir):
     out = os.path.join(scratch_dir, "trend")
     assert main(["party_trend", sf_dir, "--output", out]) == 0
     assert spark.read.parquet(out).count() == spark.read.parquet(out).distinct().count() > 0
+
+
+def test_cli_passes_parameters(spark, sf_dir, scratch_dir):
+    from donorlens.plans import jobs, reports
+    out = os.path.join(scratch_dir, "top")
+    assert main(["top_districts", sf_dir, "--output", out, "--param", "as_of=2017-06-01", "--param", "k=3"]) == 0
+    want = reports.top_districts(jobs.contributions_table(spark, sf_dir), "2017-06-01", 3)
+    assert sorted(map(tuple, spark.read.parquet(out).collect()), key=str) == \
+        sorted(map(tuple, want.collect()), key=str)
+    assert spark.read.parquet(out).count() == 3
