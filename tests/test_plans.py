@@ -36,3 +36,22 @@ def test_per_capita_join_is_a_broadcast(spark, sf_dir):
     df = jobs.province_per_capita(spark, sf_dir)
     df.collect()
     assert "BroadcastHashJoin" in _plan(df)
+
+
+def test_checked_broadcast_falls_back_above_its_bound(spark):
+    from donorlens.operators.relational import checked_broadcast
+    big = spark.range(0, 2000).withColumnRenamed("id", "k")
+    small = spark.range(0, 50).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = big.join(checked_broadcast(small, max_rows=100), "k")
+        plain = big.join(checked_broadcast(small, max_rows=10), "k")
+        assert hinted.count() == plain.count() == 50
+        hinted.collect()
+        plain.collect()
+        assert "BroadcastHashJoin" in _plan(hinted)
+        assert "BroadcastHashJoin" not in _plan(plain)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
