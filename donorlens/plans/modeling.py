@@ -95,6 +95,9 @@ def district_clusters(contributions: DataFrame, k: int = 6, seed: int = 7) -> Da
     """Districts grouped by their party mix with k-means on party shares.
     Returns each district's cluster, total and leading party share."""
     shares, parties = district_party_shares(contributions)
+    # One row per district: computed once, so k-means iterations reread a
+    # small file instead of re-running the aggregation and pivot.
+    shares = materialize(shares, "district_shares")
     share_cols = [f"share_{i}" for i in range(len(parties))]
     features = VectorAssembler(inputCols=share_cols, outputCol="features").transform(shares)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
