@@ -45,7 +45,8 @@ def _parse_param(text: str) -> tuple[str, object]:
 def main(argv: list[str] | None = None) -> int:
     names = available_jobs()
     parser = argparse.ArgumentParser(prog="donorlens", description="Run a donorlens job.")
-    parser.add_argument("job", choices=sorted(names))
+    parser.add_argument("job", choices=sorted(names), metavar="JOB",
+                        help="one of: " + ", ".join(sorted(names)))
     parser.add_argument("data_dir", help="folder holding the raw tables as Parquet")
     parser.add_argument("--output", help="write the result as Parquet to this folder (replacing it)")
     parser.add_argument("--table", help="replace the rows of this catalog table with the result")
