@@ -62,37 +62,45 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
 
 
 def annual_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw contribution records reduced to the annual contributions table."""
     return contributions_table(spark, data_dir)
 
 
 def annual_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly estimates reduced to the population table (latest estimate per year and code, ties kept)."""
     return population_table(spark, data_dir)
 
 
 def party_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded total per year and recipient party, ordered by party, year."""
     return reports.party_trend(contributions_table(spark, data_dir))
 
 
 def top_districts(spark: SparkSession, data_dir: str, as_of=None, k: int = 10) -> DataFrame:
+    """The k districts with the largest totals in the year before the as-of date."""
     return reports.top_districts(contributions_table(spark, data_dir), as_of, k)
 
 
 def province_per_1000(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
+    """Per province for one year: total, population and rate per 1,000 by the published method."""
     return reports.province_per_1000(contributions_table(spark, data_dir), population_table(spark, data_dir),
                                      year)
 
 
 def trend_per_1000(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Overall rate per 1,000 per year from four years before the as-of year, by the published method."""
     return reports.trend_per_1000(contributions_table(spark, data_dir), population_table(spark, data_dir),
                                   as_of)
 
 
 def province_per_capita(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
+    """Per province for one year: total, population and rate per 1,000, each population counted once."""
     return reports.province_per_capita(contributions_table(spark, data_dir), population_table(spark, data_dir),
                                        year)
 
 
 def trend_per_capita(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Overall rate per 1,000 per year from four years before the as-of year, each population counted once."""
     return reports.trend_per_capita(contributions_table(spark, data_dir), population_table(spark, data_dir),
                                     as_of)
 
@@ -182,6 +190,7 @@ population_share_by_year = _on_population(population.population_share_by_year)
 
 
 def population_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarters with only null estimates, filled by straight-line interpolation."""
     return population.population_gap_fill(quarterly_population_series(spark, data_dir))
 
 
@@ -198,6 +207,7 @@ district_name_variants = _on_raw(audits.district_name_variants)
 
 
 def party_totals_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual counts and totals per canonical party after merging spelling variants."""
     return audits.party_totals_reconciled(records(spark, data_dir),
                                           audits.party_label_reconciliation(contribution_rows(spark, data_dir)))
 
