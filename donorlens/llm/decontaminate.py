@@ -200,7 +200,8 @@ def with_hits(docs: DataFrame, items: DataFrame, text: str = "text", item_id: st
 
 def without_benchmarks(docs: DataFrame, items: DataFrame, text: str = "text", max_share: float = MAX_SHARE, **options: object) -> DataFrame:
     """``docs`` with all hit spans cut out of ``text``, and without the rows in which hits cover more than ``max_share`` of the words."""
-    name = "found_" + "_".join(docs.columns)
+    columns = docs.columns
+    name = "found_" + "_".join(columns)
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in docs.columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,6 +219,6 @@ def without_benchmarks(docs: DataFrame, items: DataFrame, text: str = "text", ma
                             at = int(words.ends[first + s["end"] - 1])
                         new[k] = b"".join([*parts, raw[at : offsets[k + 1]].tobytes()]).decode()
                 batch = batch.set_column(batch.schema.get_field_index(text), text, pa.array(new, texts.type))
-            yield batch.filter(keep).select(docs.columns)
+            yield batch.filter(keep).select(columns)
 
     return with_hits(docs, items, text, name=name, **options).mapInArrow(run, schema)
