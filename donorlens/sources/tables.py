@@ -31,11 +31,15 @@ def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
     """Compute ``df`` once into Parquet files in the shared checkpoint
     folder and return a frame that reads them, independent of the inputs'
     lineage. (``DataFrame.checkpoint`` would evaluate an unpersisted plan
-    twice: once to count it and once to write it.)"""
+    twice: once to count it and once to write it.) The files go when the
+    session's process ends."""
     spark = df.sparkSession
     path = shared_dir(spark, label)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def qualified(spark: SparkSession, name: str) -> str:
