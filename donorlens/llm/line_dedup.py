@@ -60,7 +60,8 @@ def segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarra
 
 def segment_keys(lines: pa.Array, edits: int = EDITS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each line the keys of its segments, the keys of the substrings that can equal a segment of a line
-    that is as long or up to ``edits`` characters shorter, and the parities of its characters in 64 classes."""
+    that is as long or up to ``edits`` characters shorter, and how often, odd or even, it has characters of 32
+    classes (low bits) and pairs of neighbouring characters of 32 more (high bits)."""
     texts = lines.to_pylist()
     codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     length = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -68,7 +69,10 @@ def segment_keys(lines: pa.Array, edits: int = EDITS) -> tuple[np.ndarray, np.nd
     up, down = (_UP, _DOWN) if len(codes) <= CHUNK else (_powers(_STEP, len(codes) + 1), _powers(pow(_STEP, -1, 1 << 64), len(codes) + 1))
     value = mix(codes + np.uint64(0x9E3779B97F4A7C15))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value * up[: len(codes)], dtype=np.uint64)])
-    parity = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(np.uint64(1) << (value >> np.uint64(58)))])
+    one, zero = np.uint64(1), np.zeros(1, np.uint64)
+    single = np.concatenate([zero, np.bitwise_xor.accumulate(one << (value >> np.uint64(59)))])
+    double = np.concatenate([zero, np.bitwise_xor.accumulate(one << (np.uint64(32) + (mix(value[:-1] * np.uint64(_STEP) + value[1:]) >> np.uint64(59))))])
+    parity = single[first + length] ^ single[first] ^ double[np.maximum(first, first + length - 1)] ^ double[np.minimum(first, len(double) - 1)]
 
     def key(start: np.ndarray, size: np.ndarray, partner: np.ndarray, segment: int) -> np.ndarray:
         at = first + start
@@ -80,7 +84,7 @@ def segment_keys(lines: pa.Array, edits: int = EDITS) -> tuple[np.ndarray, np.nd
         for k, (start, size) in enumerate(segments(length - shorter, edits)):
             for shift in range(max(-k, shorter - edits + k), min(k, shorter + edits - k) + 1):
                 probes.append(key(start + shift, size, length - shorter, k))
-    return np.stack(own, 1).view(np.int64), np.stack(probes, 1).view(np.int64), (parity[first + length] ^ parity[first]).view(np.int64)
+    return np.stack(own, 1).view(np.int64), np.stack(probes, 1).view(np.int64), parity.view(np.int64)
 
 
 def _lists(values: np.ndarray) -> pa.ListArray:
@@ -90,7 +94,7 @@ def _lists(values: np.ndarray) -> pa.ListArray:
 def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     """All pairs ``a`` and ``b`` of different lines within ``edits`` edits; ``lines`` has distinct ``id`` and ``line``.
 
-    A pair that meets must also have nearly the same parities of characters, which one edit changes in two classes at most."""
+    Lines that meet must also have nearly the same parities; one edit changes two of characters and four of pairs at most."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "line", CHUNK):
@@ -100,7 +104,8 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     keyed = lines.where(F.length("line") >= SHORTEST).select("id", "line").mapInArrow(keys, "id bigint, parity bigint, own array<bigint>, probes array<bigint>")
     left = keyed.select(F.explode("own").alias("key"), F.col("id").alias("a"), F.col("parity").alias("parity_a"))
     right = keyed.select(F.explode("probes").alias("key"), F.col("id").alias("b"), F.col("parity").alias("parity_b"))
-    near = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 2 * edits
+    changed = F.col("parity_a").bitwiseXOR(F.col("parity_b"))
+    near = (F.bit_count(changed.bitwiseAND(F.lit(0xFFFFFFFF))) <= 2 * edits) & (F.bit_count(F.shiftrightunsigned(changed, 32)) <= 4 * edits)
     pairs = left.join(right, (left.key == right.key) & (F.col("a") != F.col("b")) & near).select("a", "b").distinct()
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
