@@ -25,7 +25,7 @@ from donorlens.sources.tables import materialize
 
 #: Hashes of a text's end and of the place before its first word.
 END, START = np.uint64(1), np.uint64(2)
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 16 << 20
 #: Bytes of text for each shard of the model.
 SHARD_BYTES = 16 << 20
 SMOOTHING = 0.1
