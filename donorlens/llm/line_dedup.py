@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.clusters import components
+from donorlens.llm.rows import numbered
 from donorlens.llm.words import CHUNK, _DOWN, _STEP, _UP, _powers, mix, slices
 from donorlens.sources.tables import materialize
 
@@ -121,8 +122,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 
 def _places(docs: DataFrame, text: str) -> DataFrame:
     """Row, number and hash of each line that is not blank, without the spaces around it."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
-    lines = rows.select("row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    lines = numbered(docs, F.col(text).alias("text")).select("row", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     return lines.withColumn("line", F.trim("line")).where("line != ''").withColumn("id", F.xxhash64("line"))
 
 
@@ -152,7 +152,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     Null, empty and blank texts have no lines."""
     line = F.struct("number", "class", "links", "repeated")
     lists = line_verdicts(docs, text).groupBy("row").agg(F.array_sort(F.collect_list(line)).alias("lines"))
-    keys = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias(key)).join(lists, "row", "left")
+    keys = numbered(docs, F.col(key).alias(key)).join(lists, "row", "left")
     lines = F.coalesce("lines", F.array().cast("array<struct<number:int,class:bigint,links:bigint,repeated:boolean>>"))
     removed = F.transform(F.filter(lines, lambda x: x.repeated), lambda x: x.number)
     return keys.select(key, F.size(lines).cast("bigint").alias("n_lines"), F.transform(lines, lambda x: x["class"]).alias("classes"), F.transform(lines, lambda x: x.links).alias("links"), removed.alias("repeated"))
@@ -161,7 +161,7 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 def without_repeated_lines(docs: DataFrame, text: str = "text", common: int = COMMON) -> DataFrame:
     """``docs`` without repeated lines in ``text``. All rows stay; one that had nothing else has an empty text."""
     gone = materialize(line_verdicts(docs, text, common).where("repeated").groupBy("row").agg(F.collect_set("number").alias("gone")), "repeated")
-    packed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")).join(gone, "row", "left")
+    packed = numbered(docs).join(gone, "row", "left")
     lines = F.filter(F.split(F.col(f"document.{text}"), "\n"), lambda _, k: ~F.array_contains("gone", k))
     shorter = F.when(F.col("gone").isNull(), F.col(f"document.{text}")).otherwise(F.array_join(lines, "\n"))
     return packed.select(*(shorter.alias(c) if c == text else F.col(f"document.`{c}`") for c in docs.columns))

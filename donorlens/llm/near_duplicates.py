@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.clusters import components
+from donorlens.llm.rows import numbered, picked
 from donorlens.llm.words import ALPHANUMERIC_FOLDED, Tokens, mix, slices, text_bytes, tokenize, windows
 from donorlens.sources.tables import materialize
 
@@ -134,7 +135,7 @@ def duplicate_rows(rows: DataFrame) -> DataFrame:
     near = banded.join(heads, "band")
     pairs = materialize(near.where("a != b").select("a", "b").distinct(), "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "row")
-    texts = materialize(rows.join(wanted, "row").select("row", "text"), "texts")
+    texts = materialize(picked(rows, wanted), "texts")
     first = materialize(_checked(pairs, texts), "links")
     failed = first.where("not linked").select(F.col("a").alias("failed")).distinct()
     others = near.where("a != other").select("a", F.col("other").alias("b")).distinct()
@@ -146,21 +147,15 @@ def duplicate_rows(rows: DataFrame) -> DataFrame:
     return signed.select("row", F.when(F.col("bands").isNotNull(), F.col("copy")).alias("copy")).join(of_copy, "copy", "left").select("row", F.coalesce("first", "row").alias("first"))
 
 
-def numbered(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``row`` and ``text`` of each document; scans of the same stored table number it alike."""
-    return docs.select(F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
-
-
 def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``group_id`` of each document, the latter the key of its group's first document."""
-    keys = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias(key))
-    found = duplicate_rows(numbered(docs, text))
+    keys = numbered(docs, F.col(key).alias(key))
+    found = duplicate_rows(numbered(docs, F.col(text).alias("text")))
     heads = keys.select(F.col("row").alias("first"), F.col(key).alias("group_id"))
     return keys.join(found, "row").join(heads, "first").select(key, "group_id")
 
 
 def without_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """The first document of each group of near duplicates, with all columns."""
-    extra = materialize(duplicate_rows(numbered(docs, text)).where("row != first").select("row"), "duplicates")
-    packed = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
-    return packed.join(extra, "row", "left_anti").select("document.*")
+    extra = materialize(duplicate_rows(numbered(docs, F.col(text).alias("text"))).where("row != first").select("row"), "duplicates")
+    return picked(numbered(docs), extra, inside=False).select("document.*")
