@@ -31,11 +31,18 @@ def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
     """Compute ``df`` once into Parquet files in the shared checkpoint
     folder and return a frame that reads them, independent of the inputs'
     lineage. (``DataFrame.checkpoint`` would evaluate an unpersisted plan
-    twice: once to count it and once to write it.) The files go when the
+    twice: once to count it and once to write it.) The shuffle
+    files of the computation go at once, the result's files when the
     session's process ends."""
     spark = df.sparkSession
     path = shared_dir(spark, label)
-    df.write.mode("errorifexists").parquet(path)
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup)
+    spark.conf.set(cleanup, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
