@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: Bytes of text hashed in one go.
 CHUNK = 1 << 19
 #: Bytes of text that one slice of a batch holds, unless a single text is longer.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
