@@ -93,9 +93,9 @@ def _tests(own: Column) -> Column:
 def _thresholds(found: DataFrame) -> dict[tuple[int, int], float]:
     """The lowest accepted p-value of each encoding and length class.
 
-    Random strings have even p-values, so those over one half tell how many there are at all, less two standard errors;
-    whatever is accepted beyond their expected number is counted as false. Equal strings count once. At most 6 x 32
-    classes of ``STEPS`` counts reach the driver."""
+    Random strings have even p-values, so those over one half tell how many there are at all, unless they are
+    too few to differ from none; whatever is accepted beyond their expected number is counted as false. Equal strings
+    count once. At most 6 x 32 classes of ``STEPS`` counts reach the driver."""
     step = F.least(F.lit(STEPS - 1), F.floor(F.col("c.p") * STEPS)).alias("step")
     strings = found.select(F.explode("candidates").alias("c")).select("c.encoding", "c.length_class", step, F.xxhash64("c.span.value").alias("string")).distinct()
     rows = strings.groupBy("encoding", "length_class", "step").count().collect()
@@ -105,7 +105,7 @@ def _thresholds(found: DataFrame) -> dict[tuple[int, int], float]:
     out = {}
     for key, own in counts.items():
         upper = sum(own[STEPS // 2 :])
-        random = min(sum(own), max(0.0, 2 * (upper - 2 * upper**0.5)))
+        random = min(sum(own), 2 * upper) if upper > 2 * upper**0.5 else 0
         for step in range(1, STEPS):
             accepted = sum(own[step:])
             if accepted and accepted - random * (1 - step / STEPS) <= FALSE_SHARE * accepted:
