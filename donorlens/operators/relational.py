@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,9 +22,15 @@ def regroup_sum(df: DataFrame, keys: Sequence[str], value: str, alias: str | Non
 
 def per_1000(numerator: Column, denominator: Column, digits: int = 1,
              out_type: str = "decimal(38,1)") -> Column:
-    """Rate per 1,000 as a ratio of two sums: multiply first, then divide,
-    then round half away from zero; null for a zero or null divisor."""
-    return F.round(F.try_divide(numerator * F.lit(1000), denominator), digits).cast(out_type)
+    """Rate per 1,000 of two sums, in exact whole numbers and rounded once,
+    half away from zero; null for a zero or null divisor. The numerator
+    counts to the cent."""
+    cents = (numerator.cast("decimal(28,2)") * F.lit(100)).cast("decimal(28,0)")
+    doubled = F.abs(cents) * F.lit(2 * 1000 * 10**digits)
+    divisor = F.nullif(denominator.cast("decimal(20,0)") * F.lit(100), F.lit(0))
+    steps = F.call_function("div", doubled + F.abs(divisor), 2 * F.abs(divisor))
+    sign = F.signum(cents).cast("int") * F.signum(divisor).cast("int")
+    return (sign * steps * F.lit(Decimal(1).scaleb(-digits))).cast(out_type)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
@@ -37,22 +44,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-# Largest side, in rows, that checked_broadcast ships to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` computed once and marked for broadcast when it has at most
-    ``max_rows`` rows; a larger result is returned unmarked, so the join
-    falls back to a shuffle join (with skew handling by adaptive execution).
-
-    For a small side derived from a large input (group statistics, a label
-    map), this keeps the large side from being shuffled at all."""
-    from donorlens.sources.tables import materialize
-    small = materialize(df, "broadcast_side")
-    return F.broadcast(small) if small.count() <= max_rows else small
-
-
 def rank_within(df: DataFrame, partition: Sequence[str], value: str, alias: str) -> DataFrame:
     """1 + number of rows of the same partition with a strictly larger
     non-null value (SQL ``rank`` by value descending); null for a null value."""

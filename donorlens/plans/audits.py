@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from donorlens.domain import KNOWN_CODES, NATIONAL_TOTAL, PROVINCE_CODES, RAW_CONTRIBUTION_FIELDS
 from donorlens.functions import amount_shape, fold_text, normalize_code
-from donorlens.operators.relational import checked_broadcast
 from donorlens.plans.models import (
     CONTRIBUTION_RECORDS_SQL,
     POPULATION_SQL,
@@ -20,7 +19,7 @@ from donorlens.plans.models import (
     with_sql,
 )
 from donorlens.plans.reports import as_of_year
-from donorlens.sources.tables import replace_table
+from donorlens.sources.tables import materialize, replace_table
 
 
 def province_code_audit(raw: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ def repeated_records(raw: DataFrame) -> DataFrame:
     h = F.xxhash64(*fields)
     repeated_hashes = raw.groupBy(h.alias("_h")).agg(F.count(F.lit(1)).alias("_n")) \
         .where(F.col("_n") > 1).select("_h")
-    candidates = raw.withColumn("_h", h).join(checked_broadcast(repeated_hashes), "_h", "left_semi")
+    candidates = raw.withColumn("_h", h).join(materialize(repeated_hashes), "_h", "left_semi")
     groups = candidates.groupBy(*fields).agg(
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("published_at").alias("exports"),
@@ -160,7 +159,7 @@ def party_label_reconciliation(raw: DataFrame) -> DataFrame:
 
 def party_totals_reconciled(records: DataFrame, reconciliation: DataFrame) -> DataFrame:
     """Annual counts and totals per canonical party; null party stays null."""
-    mapping = checked_broadcast(reconciliation.select("political_party_of_recipient", "canonical_party"))
+    mapping = materialize(reconciliation.select("political_party_of_recipient", "canonical_party"))
     joined = records.join(mapping, "political_party_of_recipient", "left")
     return joined.groupBy("year", "canonical_party").agg(
         F.count(F.lit(1)).alias("row_count"), F.sum("amount").cast("decimal(38,2)").alias("monetary_amount"))

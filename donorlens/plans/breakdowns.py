@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from donorlens.domain import KNOWN_CODES
 from donorlens.functions import parse_amount, postal_area
 from donorlens.operators.quantiles import approx_quantiles, lower_quantile_of_counts, value_counts
-from donorlens.operators.relational import checked_broadcast, null_safe_join, rank_within
+from donorlens.operators.relational import null_safe_join, rank_within
 from donorlens.plans.models import CONTRIBUTION_RECORDS_SQL, with_sql
+from donorlens.sources.tables import materialize
+
 
 D38 = "decimal(38,2)"
 
@@ -166,7 +168,7 @@ def amount_outliers(records: DataFrame, sigmas: float = 3.0) -> DataFrame:
         F.avg(F.col("amount").cast("double")).alias("group_mean"),
         F.stddev_samp(F.col("amount").cast("double")).alias("group_stddev"),
     ).where(F.col("_n") >= 2)
-    joined = null_safe_join(r, checked_broadcast(stats), keys, "inner")
+    joined = null_safe_join(r, materialize(stats), keys, "inner")
     return joined.where(
         F.col("amount").cast("double") > F.col("group_mean") + sigmas * F.col("group_stddev")
     ).select("recipient_id", "published_at", "year", "recipient_party", "amount",

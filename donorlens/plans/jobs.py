@@ -62,13 +62,13 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
 
 
 def annual_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw contribution records reduced to the annual contributions table."""
-    return contributions_table(spark, data_dir)
+    """Replace table ``contributions`` with the raw contribution records reduced to annual totals."""
+    return replace_table(contributions_table(spark, data_dir), "contributions", CONTRIBUTIONS_SCHEMA)
 
 
 def annual_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarterly estimates reduced to the population table (latest estimate per year and code, ties kept)."""
-    return population_table(spark, data_dir)
+    """Quarterly estimates reduced to the population table (latest estimate per year and code, ties kept), stored as table ``population``."""
+    return replace_table(population_table(spark, data_dir), "population", POPULATION_SCHEMA)
 
 
 def party_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,12 +302,6 @@ def staged_tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.staged_tsv_export(contributions_table(spark, data_dir), folder)
 
 
-def tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the contributions table as one ordered headerless TSV file."""
-    folder = shared_dir(spark, "tsv_export")
-    return staging.staged_tsv_export(contributions_table(spark, data_dir), folder, single_file=True)
-
-
 def table_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the contributions table, then load it into table ``contributions``."""
     folder = shared_dir(spark, "table_reload")
@@ -335,8 +329,7 @@ def contributions_by_year_partitions(spark: SparkSession, data_dir: str) -> Data
 # Streams over the raw records, each run with a fresh checkpoint.
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.read_feed(spark, data_dir, contribution_rows(spark, data_dir).schema,
-                           glob="contribution_rows.parquet")
+    return feeds.read_feed(spark, f"{data_dir}/contribution_rows.parquet", contribution_rows(spark, data_dir).schema)
 
 
 def stream_annual_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from donorlens.domain import KNOWN_CODES
 from donorlens.functions import utc_date
-from donorlens.operators.relational import checked_broadcast, null_safe_join
+from donorlens.operators.relational import null_safe_join
 from donorlens.plans.models import CONTRIBUTION_RECORDS_SQL, CONTRIBUTIONS_SQL, with_sql
 from donorlens.plans.reports import as_of_year
 from donorlens.sources.tables import materialize
@@ -138,8 +138,8 @@ def contribution_anomaly_scores(records: DataFrame) -> DataFrame:
         "year", "recipient_party", F.col("_m").alias("_gm"), F.col("_s").alias("_gs"))
     rc = stats.where(F.col("_set") == 6).select(
         "recipient_id", F.col("_m").alias("_rm"), F.col("_s").alias("_rs"))
-    j = null_safe_join(r, checked_broadcast(g), ["year", "recipient_party"], "left").join(
-        checked_broadcast(rc), "recipient_id", "left")
+    j = null_safe_join(r, materialize(g), ["year", "recipient_party"], "left").join(
+        materialize(rc), "recipient_id", "left")
     z_group = F.coalesce(F.try_divide(F.col("_a") - F.col("_gm"), F.when(F.col("_gs") > 0, F.col("_gs"))),
                          F.lit(0.0))
     z_rec = F.coalesce(F.try_divide(F.col("_a") - F.col("_rm"), F.when(F.col("_rs") > 0, F.col("_rs"))),

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,7 +28,7 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[
              **options) -> DataFrame:
     """Header CSV files as nullable string columns, with doubled quotes as
     the escape; select ``columns`` by header name when given."""
-    opts = {"header": "true", "escape": '"', "multiLine": "false",
+    opts = {"header": "true", "escape": '"', "multiLine": "true",
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **options}
     df = spark.read.options(**opts).csv(list(paths) if not isinstance(paths, str) else paths)
     return df.select(*columns) if columns else df
@@ -50,16 +50,30 @@ def write_csv(df: DataFrame, folder: str) -> None:
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
 
 
-def write_staged_tsv(df: DataFrame, folder: str, single_file: bool = False,
-                     order: Sequence[str] | None = None) -> None:
+def _escaped(text: Column) -> Column:
+    """Backslashes doubled and line breaks as \\n and \\r, so that no text
+    equals the null marker or breaks a line."""
+    for plain, marked in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r")):
+        text = F.replace(text, F.lit(plain), F.lit(marked))
+    return text
+
+
+def _unescaped(text: Column) -> Column:
+    def part(x: Column) -> Column:
+        return F.replace(F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r"))
+
+    return F.array_join(F.transform(F.split(text, r"\\\\"), part), "\\")
+
+
+def _on_text(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f.name)).alias(f.name) if f.dataType == T.StringType() else F.col(f.name)
+                       for f in df.schema.fields])
+
+
+def write_staged_tsv(df: DataFrame, folder: str) -> None:
     """Replace ``folder`` with headerless tab-separated files of ``df`` in
-    column order. Written in parallel, one file per partition; with
-    ``single_file`` all rows go to one ordered file (one task)."""
-    out = df
-    if single_file:
-        keys = [F.col(c).asc_nulls_first() for c in (order or df.columns)]
-        out = df.repartition(1).sortWithinPartitions(*keys)
-    out.write.mode("overwrite").options(**STAGING_OPTIONS).csv(folder)
+    column order, one file per partition."""
+    _on_text(df, _escaped).write.mode("overwrite").options(**STAGING_OPTIONS).csv(folder)
 
 
 def read_staged_tsv(spark: SparkSession, folder: str, schema: T.StructType,
@@ -67,4 +81,4 @@ def read_staged_tsv(spark: SparkSession, folder: str, schema: T.StructType,
     """A staged folder bound to ``schema`` by column position; with
     ``failfast`` a field that does not convert fails the read."""
     mode = "FAILFAST" if failfast else "PERMISSIVE"
-    return spark.read.options(**STAGING_OPTIONS, mode=mode).schema(schema).csv(folder)
+    return _on_text(spark.read.options(**STAGING_OPTIONS, mode=mode).schema(schema).csv(folder), _unescaped)

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -69,53 +69,58 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 
 
 def recreate_table(spark: SparkSession, name: str, schema: T.StructType,
-                   partition_by: str | None = None) -> None:
-    """Drop ``name`` if present and create it empty, typed, as Parquet."""
+                   partition_by: str | None = None, folder: str | None = None) -> None:
+    """Drop ``name`` if present and create it typed, as Parquet, over a new
+    folder or the given one."""
     spark.sql(f"DROP TABLE IF EXISTS {qualified(spark, name)}")
-    create_table(spark, name, schema, partition_by)
+    create_table(spark, name, schema, partition_by, folder)
 
 
-def _default_location(spark: SparkSession, name: str) -> str:
+def _new_version(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the rows of ``name``, beside those of its earlier versions."""
     db, _, table = name.rpartition(".")
     location = spark.catalog.getDatabase(db or spark.catalog.currentDatabase()).locationUri
-    return f"{location.rstrip('/')}/{table}"
+    return f"{location.rstrip('/')}/{table}_versions/{uuid.uuid4().hex}"
 
 
 def create_table(spark: SparkSession, name: str, schema: T.StructType,
-                 partition_by: str | None = None) -> None:
-    """Create ``name`` typed as Parquet unless it exists.
-
-    A catalog that does not outlive the session (Spark's in-memory catalog)
-    forgets tables whose folders remain; such a table is registered again
-    over its existing folder, whose rows the next write replaces."""
+                 partition_by: str | None = None, folder: str | None = None) -> None:
+    """Create ``name`` typed as Parquet in a folder of its own unless it exists."""
     if partition_by:
         cols = [f for f in schema.fields if f.name != partition_by] + \
                [f for f in schema.fields if f.name == partition_by]
         schema = T.StructType(cols)
     part = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
     name = qualified(spark, name)
-    ddl = f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{part}"
-    try:
-        spark.sql(ddl)
-    except PySparkException as exc:
-        if exc.getCondition() != "LOCATION_ALREADY_EXISTS":
-            raise
-        spark.sql(f"{ddl} LOCATION '{_default_location(spark, name)}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet{part} "
+              f"LOCATION '{folder or _new_version(spark, name)}'")
 
 
 def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
                   partition_by: str | None = None) -> DataFrame:
     """Replace the rows of table ``name`` with ``df`` (never append) and
-    return the table. The table is created typed when absent; ``df`` is
-    selected in the table's column order, as ``insertInto`` binds by
-    position."""
+    return the table. The table is created typed when absent.
+
+    The rows go to a new folder, to which the table then points. So a
+    replacement shows at once or not at all, and frames that read the table
+    before keep the rows they had. Old versions are for the operator of the
+    warehouse to delete, once nothing reads them."""
     spark = df.sparkSession
-    schema = schema or df.schema
     if not table_exists(spark, name):
-        create_table(spark, name, schema, partition_by)
+        create_table(spark, name, schema or df.schema, partition_by)
     name = qualified(spark, name)
-    cols = spark.table(name).columns
-    df.select(*cols).write.insertInto(name, overwrite=True)
+    version = _new_version(spark, name)
+    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in spark.table(name).schema.fields])
+    if partition_by:
+        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(version)
+    else:
+        rows.write.parquet(version)
+    if partition_by:
+        # The catalog keeps a folder for each partition, so the table is registered anew.
+        recreate_table(spark, name, rows.schema, partition_by, version)
+        spark.catalog.recoverPartitions(name)
+    else:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{version}'")
     spark.catalog.refreshTable(name)
     return spark.table(name)
 

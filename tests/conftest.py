@@ -1,13 +1,10 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from raw_tables import data_root
 
 
 @pytest.fixture(scope="session")
@@ -46,17 +43,6 @@ def scratch_dir():
     return tempfile.mkdtemp(prefix="donorlens-run-")
 
 
-def duck(data_dir: str):
-    """A DuckDB connection with the raw tables of ``data_dir`` as views."""
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in ("contribution_rows", "population_rows", "source_archives"):
-        path = os.path.join(data_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture()
 def folder(request):
     """One of the data folders, by name."""

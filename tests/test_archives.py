@@ -135,26 +135,14 @@ def test_scan_equals_python_parse_of_the_archives(spark, sf_dir):
     assert got == want and sum(got.values()) > 0
 
 
-def test_zip_data_source_matches_binary_scan(spark, scratch_dir):
-    import json
-
-    from donorlens.sources import zip_source
-    folder = os.path.join(scratch_dir, "zips")
+def test_an_archive_is_read_whole_or_not_at_all(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "whole")
     os.makedirs(folder)
-    _zip(os.path.join(folder, "a.zip"), {"x/contributions_full.csv": _csv(HEADER, ROWS, bom=True),
-                                         "readme.txt": b"not data"})
-    _zip(os.path.join(folder, "b.zip"), {"contributions_full.csv": _csv(HEADER[::-1], [r[::-1] for r in ROWS],
-                                                                        crlf=True)})
-    with open(os.path.join(folder, "broken.zip"), "wb") as fh:
-        fh.write(b"PK\x03\x04 truncated")
-    zip_source.register(spark)
-    via_source = (spark.read.format("zipcsv").option("path", os.path.join(folder, "*.zip"))
-                  .option("member", "contributions_full.csv").option("columns", json.dumps(EXPORT_HEADERS))
-                  .load())
-    via_binary = zip_csv_records(read_archives(spark, folder), "contributions_full.csv", EXPORT_HEADERS)
-
-    def norm(df):
-        return sorted((tuple(r[1:-1]) + (r[-1] is not None, os.path.basename(r[0])) for r in df.collect()),
-                      key=str)
-    assert norm(via_source) == norm(via_binary)
-    assert sum(1 for r in via_source.collect() if r["error"]) == 1
+    long_row = ["x" * 200_000, *ROWS[0][1:]]
+    _zip(os.path.join(folder, "long.zip"), {"contributions_full.csv": _csv(HEADER, [*ROWS, long_row])})
+    # Made-up damage: the last record has a byte that is not UTF-8.
+    _zip(os.path.join(folder, "bytes.zip"), {"contributions_full.csv": _csv(HEADER, ROWS) + b"\xff\r\n"})
+    rows = zip_csv_records(read_archives(spark, folder), "contributions_full.csv", EXPORT_HEADERS).collect()
+    by = {name: [r for r in rows if r["path"].endswith(name)] for name in ("long.zip", "bytes.zip")}
+    assert len(by["long.zip"]) == len(ROWS) + 1 and not any(r["error"] for r in by["long.zip"])
+    assert len(by["bytes.zip"]) == 1 and "UnicodeDecodeError" in by["bytes.zip"][0]["error"]

@@ -1,5 +1,8 @@
 """Physical plan shapes that matter at scale."""
 
+from pyspark.sql import functions as F
+
+from donorlens.operators.relational import per_1000
 from donorlens.plans import jobs, reports
 
 
@@ -8,9 +11,9 @@ def _plan(df):
 
 
 def test_annual_table_is_jvm_only_with_one_shuffle(spark, sf_dir):
-    plan = _plan(jobs.annual_contributions(spark, sf_dir))
+    plan = _plan(jobs.contributions_table(spark, sf_dir))
     assert "Python" not in plan and "ArrowEval" not in plan
-    df = jobs.annual_contributions(spark, sf_dir)
+    df = jobs.contributions_table(spark, sf_dir)
     text = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert text.count("Exchange (") == 1 and "hashpartitioning" in text
@@ -38,20 +41,8 @@ def test_per_capita_join_is_a_broadcast(spark, sf_dir):
     assert "BroadcastHashJoin" in _plan(df)
 
 
-def test_checked_broadcast_falls_back_above_its_bound(spark):
-    from donorlens.operators.relational import checked_broadcast
-    big = spark.range(0, 2000).withColumnRenamed("id", "k")
-    small = spark.range(0, 50).withColumnRenamed("id", "k")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
-    try:
-        hinted = big.join(checked_broadcast(small, max_rows=100), "k")
-        plain = big.join(checked_broadcast(small, max_rows=10), "k")
-        assert hinted.count() == plain.count() == 50
-        hinted.collect()
-        plain.collect()
-        assert "BroadcastHashJoin" in _plan(hinted)
-        assert "BroadcastHashJoin" not in _plan(plain)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+def test_rates_are_rounded_once(spark):
+    rows = [("4999.99", 100_000_000), ("5000.00", 100_000_000), ("-5000.00", 100_000_000), ("1.00", 0), (None, 5)]
+    df = spark.createDataFrame(rows, "money string, people bigint")
+    rates = df.select(per_1000(F.col("money").cast("decimal(28,2)"), F.col("people"))).collect()
+    assert [None if r[0] is None else float(r[0]) for r in rates] == [0.0, 0.1, -0.1, None, None]

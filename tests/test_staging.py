@@ -1,6 +1,5 @@
 """Round trips through staged TSV, table reloads, JDBC and partitioned tables."""
 
-import glob
 import os
 from decimal import Decimal
 
@@ -8,6 +7,7 @@ import pytest
 
 from donorlens.domain import CONTRIBUTIONS_SCHEMA
 from donorlens.plans import staging
+from donorlens.sources.tables import replace_table
 from donorlens.sources.delimited import write_staged_tsv
 
 # Values that a lossy format would change: null, empty, tab, quotes, backslash, padding.
@@ -30,14 +30,17 @@ def test_tsv_round_trip_is_lossless(spark, scratch_dir):
     assert _sorted(back.collect()) == _sorted(NASTY)
 
 
-def test_single_file_is_one_ordered_file(spark, scratch_dir):
-    df = spark.createDataFrame(NASTY, CONTRIBUTIONS_SCHEMA).repartition(4)
-    folder = os.path.join(scratch_dir, "one")
-    back = staging.staged_tsv_export(df, folder, single_file=True)
-    files = glob.glob(os.path.join(folder, "part-*"))
-    assert len(files) == 1
-    years = [r[0] for r in back.collect()]
-    assert years == [None, 2015, 2015, 2016, 2016]
+def test_null_marker_and_line_breaks_are_text(spark, scratch_dir):
+    texts = ["\\N", "\\n", "a\nb", "a\r\nb", "\\\\n", "\\", "", None]
+    df = spark.createDataFrame([(2016, "ON", t, str(k), None) for k, t in enumerate(texts)], CONTRIBUTIONS_SCHEMA)
+    back = staging.staged_tsv_export(df, os.path.join(scratch_dir, "marked"))
+    assert [r[2] for r in sorted(back.collect(), key=lambda r: r[3])] == texts
+
+
+def test_a_result_keeps_its_rows_when_the_table_is_replaced(spark):
+    first = replace_table(spark.range(5).toDF("n"), "kept_rows")
+    second = replace_table(spark.range(7).toDF("n"), "kept_rows")
+    assert (first.count(), second.count(), spark.table("kept_rows").count()) == (5, 7, 7)
 
 
 def test_overwrite_replaces_folder(spark, scratch_dir):
