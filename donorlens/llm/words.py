@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: Bytes of text hashed in one go.
 CHUNK = 1 << 19
 #: Bytes of text that one slice of a batch holds, unless a single text is longer.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -86,7 +86,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``limit`` bytes of text each, or of one row."""
+    """The same rows in batches of at most ``limit`` bytes of text each, or of one row.
+
+    Memory of finished batches goes back to the system, as Python workers live on after their task."""
     for batch in batches:
         offsets = text_bytes(batch.column(text))[1]
         low = 0
@@ -94,6 +96,8 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + limit, "right")) - 1)
             yield batch.slice(low, high - low)
             low = high
+        del batch
+        pa.default_memory_pool().release_unused()
 
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, value: np.ndarray) -> np.ndarray:
