@@ -23,6 +23,8 @@ from donorlens.llm.words import BY_SPACE, slices, text_bytes, tokenize
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 WORD_END = "</w>"
 NO_PAIR = np.int64(1) << 60
+#: Bytes of text whose distinct words are encoded together; more text repeats more of them.
+SLICE_BYTES = 8 << 20
 
 
 def byte_symbols() -> list[str]:
@@ -183,7 +185,7 @@ def _coded(docs: DataFrame, text: str, vocabulary: str | None, columns: list[tup
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Vocabulary(path)
-        for batch in slices(batches, text):
+        for batch in slices(batches, text, SLICE_BYTES):
             data, offsets = text_bytes(batch.column(text))
             words = tokenize(data, offsets, BY_SPACE)
             _, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
