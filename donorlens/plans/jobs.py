@@ -329,7 +329,8 @@ def contributions_by_year_partitions(spark: SparkSession, data_dir: str) -> Data
 # Streams over the raw records, each run with a fresh checkpoint.
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.read_feed(spark, f"{data_dir}/contribution_rows.parquet", contribution_rows(spark, data_dir).schema)
+    # As a pattern, the path may name one file or a folder of part files.
+    return feeds.read_feed(spark, f"{data_dir}/contribution_rows.parque[t]", contribution_rows(spark, data_dir).schema)
 
 
 def stream_annual_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
