@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 
 def numbered(table: DataFrame, *columns: Column) -> DataFrame:
-    """The columns, or all of them as ``document``, with ``row``; scans of the same stored table number it alike."""
+    """The columns, or all of them as ``document``, with ``row``; scans of the same stored table number it alike.
+
+    Spark cuts small files by the number of cores at hand, so that number is held for the session: executors may come and go."""
+    session, least = table.sparkSession, "spark.sql.files.minPartitionNum"
+    if session.conf.get(least, None) is None:
+        session.conf.set(least, session.sparkContext.defaultParallelism)
     return table.select(F.monotonically_increasing_id().alias("row"), *(columns or [F.struct("*").alias("document")]))
 
 

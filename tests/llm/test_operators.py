@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from donorlens.llm import bpe, decontaminate, html_text, line_dedup, lm_score, near_duplicates, pii, quality, secrets, sharding
 from donorlens.llm.clusters import components
 from donorlens.llm.ngram_trie import EliasFano, Trie
+from donorlens.llm.rows import numbered
 from donorlens.llm.words import BY_SPACE, Tokens, text_bytes, tokenize
 
 ODD = "doc_id bigint, text string, lang string, row bigint, measures string, spans string"
@@ -242,3 +243,15 @@ def test_quality_measures(spark, docs, none):
     assert kept.columns == docs.columns and kept.where("text is null or length(text) < 50").count() == 0 and kept.count() >= 4
     assert quality.keep_good(none).count() == 0
 
+
+
+def test_row_numbers_do_not_depend_on_the_cores_at_hand(spark, scratch_dir):
+    path, cores = f"{scratch_dir}/numbered", "spark.sql.leafNodeDefaultParallelism"
+    spark.range(800).repartition(8).write.parquet(path)
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    found = []
+    for n in ("1", "16"):
+        spark.conf.set(cores, n)
+        found.append(sorted(map(tuple, numbered(spark.read.parquet(path), F.col("id")).collect())))
+    spark.conf.unset(cores)
+    assert found[0] == found[1]
