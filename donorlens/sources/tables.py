@@ -9,6 +9,9 @@ rebuilt from its own content and a failed computation never empties it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,25 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), "donorlens", *parts, uuid.uuid4().hex])
 
 
+_stored: ContextVar[list | None] = ContextVar("stored", default=None)
+
+
+@contextmanager
+def last_result_kept() -> Iterator[None]:
+    """Delete, at the end, the files of all that ``materialize`` stored
+    within the block, but for the last result."""
+    outer, own = _stored.get(), []
+    token = _stored.set(own)
+    try:
+        yield
+    finally:
+        _stored.reset(token)
+        for files, folder in own[:-1]:
+            files.delete(folder, True)
+        if outer is not None:
+            outer.extend(own[-1:])
+
+
 def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
     """Compute ``df`` once into Parquet files in the shared checkpoint
     folder and return a frame that reads them, independent of the inputs'
@@ -45,7 +67,10 @@ def materialize(df: DataFrame, label: str = "materialized") -> DataFrame:
         spark.conf.set(cleanup, before)
     jvm = spark.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.deleteOnExit(folder)
+    if _stored.get() is not None:
+        _stored.get().append((files, folder))
     return spark.read.schema(df.schema).parquet(path)
 
 
