@@ -17,6 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from donorlens.llm.rows import mapped
 from donorlens.llm.words import BY_SPACE, slices, text_bytes, tokenize
 
 #: The word parts that the vocabulary was built on; everything between them is dropped.
@@ -195,4 +196,4 @@ def _coded(docs: DataFrame, text: str, vocabulary: str | None, columns: list[tup
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *(pa.array(v, kind) for v, (_, kind, _) in zip(new, columns))], [*kept, *(name for name, *_ in columns)])
 
     schema = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept] + [f"`{name}` {ddl}" for name, _, ddl in columns]
-    return docs.mapInArrow(run, ", ".join(schema))
+    return mapped(docs, run, ", ".join(schema))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.llm.rows import mapped
 from donorlens.llm.words import ALPHANUMERIC_FOLDED, Tokens, slices, text_bytes, tokenize
 
 WINDOW = 10
@@ -194,7 +195,7 @@ def with_hits(docs: DataFrame, items: DataFrame, text: str = "text", item_id: st
                     rows.append({"n_words": n, "spans": [{"start": a, "end": b} for a, b in _union(spans)], "items": sorted(found)})
                 yield batch.set_column(batch.schema.get_field_index(name), name, pa.array(rows, _FOUND))
 
-        out = out.mapInArrow(run, schema)
+        out = mapped(out, run, schema)
     return out
 
 
@@ -221,4 +222,4 @@ def without_benchmarks(docs: DataFrame, items: DataFrame, text: str = "text", ma
                 batch = batch.set_column(batch.schema.get_field_index(text), text, pa.array(new, texts.type))
             yield batch.filter(keep).select(columns)
 
-    return with_hits(docs, items, text, name=name, **options).mapInArrow(run, schema)
+    return mapped(with_hits(docs, items, text, name=name, **options), run, schema)

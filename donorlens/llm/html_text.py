@@ -14,6 +14,7 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from donorlens.llm.rows import mapped
 from donorlens.llm.words import slices
 
 TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:(?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*))>""", re.S)
@@ -244,4 +245,4 @@ def with_main_text(pages: DataFrame, page: str = "html", name: str = "text") ->
             texts = [main_text(p) for p in batch.column(page).to_pylist()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.string())], [*kept, name])
 
-    return pages.mapInArrow(run, schema)
+    return mapped(pages, run, schema)

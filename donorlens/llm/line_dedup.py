@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.clusters import components
-from donorlens.llm.rows import numbered
+from donorlens.llm.rows import mapped, numbered
 from donorlens.llm.words import CHUNK, _DOWN, _STEP, _UP, _powers, mix, slices
-from donorlens.sources.tables import materialize
+from donorlens.sources.tables import last_result_kept, materialize
 
 EDITS = 2
 #: Shorter lines must be equal: two edits would turn many into each other.
@@ -102,7 +102,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
             own, probes, parity = segment_keys(batch.column("line"), edits)
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(parity), _lists(own), _lists(probes)], ["id", "parity", "own", "probes"])
 
-    keyed = lines.where(F.length("line") >= SHORTEST).select("id", "line").mapInArrow(keys, "id bigint, parity bigint, own array<bigint>, probes array<bigint>")
+    keyed = mapped(lines.where(F.length("line") >= SHORTEST).select("id", "line"), keys, "id bigint, parity bigint, own array<bigint>, probes array<bigint>")
     left = keyed.select(F.explode("own").alias("key"), F.col("id").alias("a"), F.col("parity").alias("parity_a"))
     right = keyed.select(F.explode("probes").alias("key"), F.col("id").alias("b"), F.col("parity").alias("parity_b"))
     changed = F.col("parity_a").bitwiseXOR(F.col("parity_b"))
@@ -116,7 +116,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 
     texts = lines.select("id", "line")
     both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-    found = both.select("a", "b", "line_a", "line_b").mapInArrow(check, "a bigint, b bigint")
+    found = mapped(both.select("a", "b", "line_a", "line_b"), check, "a bigint, b bigint")
     return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -160,7 +160,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
 def without_repeated_lines(docs: DataFrame, text: str = "text", common: int = COMMON) -> DataFrame:
     """``docs`` without repeated lines in ``text``. All rows stay; one that had nothing else has an empty text."""
-    gone = materialize(line_verdicts(docs, text, common).where("repeated").groupBy("row").agg(F.collect_set("number").alias("gone")), "repeated")
+    with last_result_kept():
+        gone = materialize(line_verdicts(docs, text, common).where("repeated").groupBy("row").agg(F.collect_set("number").alias("gone")), "repeated")
     packed = numbered(docs).join(gone, "row", "left")
     lines = F.filter(F.split(F.col(f"document.{text}"), "\n"), lambda _, k: ~F.array_contains("gone", k))
     shorter = F.when(F.col("gone").isNull(), F.col(f"document.{text}")).otherwise(F.array_join(lines, "\n"))

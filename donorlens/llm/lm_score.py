@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.ngram_trie import PRIOR, Trie, share_of
+from donorlens.llm.rows import mapped
 from donorlens.llm.words import BY_SPACE_FOLDED, slices, sums_by_text, text_bytes, tokenize
 from donorlens.sources.tables import materialize
 
@@ -92,7 +93,7 @@ def _counts(docs: DataFrame, shards: int) -> DataFrame:
             kinds = [pa.int64(), pa.int32(), *[pa.binary()] * 5]
             yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows), kinds)], [c.split()[0] for c in COUNTS.split(", ")])
 
-    return docs.select("text", "learns").mapInArrow(run, COUNTS)
+    return mapped(docs, run, COUNTS)
 
 
 def _joined(table: pa.Table, name: str, kind: type) -> tuple[np.ndarray, np.ndarray]:
@@ -163,5 +164,5 @@ def scored(docs: DataFrame, learns: str, key: str = "doc_id", text: str = "text"
         return pa.table([pa.array(head["keys"], table.schema.field("keys").type.value_type), pa.array(head["learns"]), pa.array(np.diff(block.first)), pa.array(sums[0].astype(np.int64)), pa.array(np.full(len(block.first) - 1, tokens)), pa.array(sums[1]), pa.array(sums[2])],
                         names=[key, learns, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
-    both = rows.mapInArrow(texts, layout).unionByName(answers.select("block", "shard", "counts", "shares"), allowMissingColumns=True)
+    both = mapped(rows, texts, layout).unionByName(answers.select("block", "shard", "counts", "shares"), allowMissingColumns=True)
     return both.groupBy("block").applyInArrow(finish, f"`{key}` {kind}, `{learns}` boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

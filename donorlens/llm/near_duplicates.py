@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.clusters import components
-from donorlens.llm.rows import numbered, picked
+from donorlens.llm.rows import mapped, numbered, picked
 from donorlens.llm.words import ALPHANUMERIC_FOLDED, Tokens, mix, slices, text_bytes, tokenize, windows
-from donorlens.sources.tables import materialize
+from donorlens.sources.tables import last_result_kept, materialize
 
 SHINGLE, SIMILAR = 5, 0.8
 #: At a similarity of 0.8, one in 20,000 pairs shares no band.
@@ -90,7 +90,7 @@ def _signed(rows: DataFrame) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * BANDS, pa.int32()), pa.array(keys.ravel()), mask=pa.array(words.counts == 0))
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("copy"), lists], ["row", "copy", "bands"])
 
-    return rows.mapInArrow(run, "row bigint, copy bigint, bands array<bigint>")
+    return mapped(rows, run, "row bigint, copy bigint, bands array<bigint>")
 
 
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -119,7 +119,7 @@ def _checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), linked], ["a", "b", "linked"])
 
     both = pairs.join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a bigint, b bigint, linked boolean")
+    return mapped(both.select("a", "b", "text_a", "text_b"), run, "a bigint, b bigint, linked boolean")
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
@@ -157,5 +157,6 @@ def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
 
 def without_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     """The first document of each group of near duplicates, with all columns."""
-    extra = materialize(duplicate_rows(numbered(docs, F.col(text).alias("text"))).where("row != first").select("row"), "duplicates")
+    with last_result_kept():
+        extra = materialize(duplicate_rows(numbered(docs, F.col(text).alias("text"))).where("row != first").select("row"), "duplicates")
     return picked(numbered(docs), extra, inside=False).select("document.*")

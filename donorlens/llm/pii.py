@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.llm.rows import mapped
 from donorlens.llm.words import BY_SPACE, Tokens, slices, text_bytes, tokenize
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -198,7 +199,7 @@ def labelled(docs: DataFrame, text: str = "text") -> DataFrame:
             bounds = [(a, a + n) for a, n in zip(starts.tolist(), sizes.tolist())]
             yield pa.RecordBatch.from_arrays([pa.array([strings[a:b] for a, b in bounds], pa.list_(pa.string())), pa.array([labels[a:b] for a, b in bounds], pa.list_(pa.int32()))], ["words", "labels"])
 
-    return docs.select(text).mapInArrow(run, "words array<string>, labels array<int>")
+    return mapped(docs.select(text), run, "words array<string>, labels array<int>")
 
 
 def train(table: DataFrame, rows: int = TRAINING_ROWS) -> Field:
@@ -234,4 +235,4 @@ def personal_data(docs: DataFrame, field: Field, key: str = "doc_id", text: str
             rows = [[{"start": a, "order": k, "end": b, "kind": KINDS[k], "known": sure} for a, k, b, sure in sorted(s)] for s in spans]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(rows, kind)], [key, "spans"])
 
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(run, f"`{key}` {docs.schema[key].dataType.simpleString()}, spans {SPANS}")
+    return mapped(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), run, f"`{key}` {docs.schema[key].dataType.simpleString()}, spans {SPANS}")

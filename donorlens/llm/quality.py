@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from donorlens.llm.rows import mapped, numbered, picked
 from donorlens.llm.words import BY_LINE, BY_SPACE, Tokens, mix, slices, sums_by_text, text_bytes, tokenize, windows
-from donorlens.sources.tables import materialize
+from donorlens.sources.tables import last_result_kept, materialize
 
 MEASURES = "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines:bigint,n_repeat_words:bigint,n_tokens:bigint,chars_per_token:double,byte_share:double,evenness:double>"
 #: Words a text must have, and the percentage of its words that may stand in repeated three-word runs.
@@ -103,7 +104,7 @@ def measured(docs: DataFrame, text: str = "text", model_path: str | None = None,
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), measure_texts(batch.column(text), model)], [*kept, name])
 
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept)
-    return docs.mapInArrow(run, f"{schema}, `{name}` {MEASURES}")
+    return mapped(docs, run, f"{schema}, `{name}` {MEASURES}")
 
 
 def _quartiles(name: str) -> list:
@@ -136,7 +137,8 @@ def judged(table: DataFrame, language: str | None = "lang", name: str = "measure
 
 def keep_good(docs: DataFrame, text: str = "text", language: str = "lang", model_path: str | None = None) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns."""
-    name = "measures_" + "_".join(docs.columns)
-    inner = docs.select(F.struct("*").alias("row"), F.col(text).alias("text"), F.col(language).alias("lang"))
-    table = materialize(measured(inner, model_path=model_path, keep_text=False), "quality")
-    return judged(table).where("kept").select("row.*")
+    inner = numbered(docs, F.col(text).alias("text"), F.col(language).alias("lang"))
+    with last_result_kept():
+        table = materialize(measured(inner, model_path=model_path, keep_text=False), "quality")
+        good = materialize(judged(table).where("kept").select("row"), "good")
+    return picked(numbered(docs), good).select("document.*")
