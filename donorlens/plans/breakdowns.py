@@ -195,14 +195,18 @@ def approx_postal_codes_per_district(records: DataFrame, rsd: float = 0.01) -> D
     )
 
 
+#: Recipients that one sketch of frequent recipients tracks.
+TRACKED_RECIPIENTS = 100_000
+
+
 def heavy_recipients(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Recipients with at least ``min_share`` of all records. Counts are
-    exact: a partial aggregate per task, then one row per recipient; the
-    total row count is a scalar subquery evaluated once."""
-    counts = raw.groupBy("recipient_id").agg(F.count(F.lit(1)).alias("_n"))
-    total = raw.agg(F.count(F.lit(1))).scalar()
-    shares = counts.select("recipient_id", (F.col("_n") / total).alias("approx_share"))
-    return shares.where(F.col("approx_share") >= min_share)
+    """Recipients with at least ``min_share`` of all records, in one pass and
+    with bounded memory: each task keeps a sketch of the most frequent ones.
+    A share is never too low, and too high by less than 0.0001."""
+    top = F.expr(f"approx_top_k(recipient_id, {int(2 / min_share)}, {TRACKED_RECIPIENTS})")
+    found = raw.agg(F.count(F.lit(1)).alias("n"), top.alias("top")).select("n", F.inline("top"))
+    return found.select(F.col("item").alias("recipient_id"), (F.col("count") / F.col("n")).alias("approx_share")) \
+        .where(F.col("approx_share") >= min_share)
 
 
 _R = (CONTRIBUTION_RECORDS_SQL,)

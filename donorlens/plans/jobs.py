@@ -326,16 +326,18 @@ def contributions_by_year_partitions(spark: SparkSession, data_dir: str) -> Data
 
 
 # ---------------------------------------------------------------------------
-# Streams over the raw records, each run with a fresh checkpoint.
+# Streams over the raw records, with a fresh checkpoint unless one is given.
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     # As a pattern, the path may name one file or a folder of part files.
     return feeds.read_feed(spark, f"{data_dir}/contribution_rows.parque[t]", contribution_rows(spark, data_dir).schema)
 
 
-def stream_annual_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build table ``contributions`` from the records read as a stream."""
-    feeds.stream_annual_contributions(_feed(spark, data_dir), shared_dir(spark, "stream_annual"))
+def stream_annual_contributions(spark: SparkSession, data_dir: str, checkpoint: str | None = None) -> DataFrame:
+    """Build table ``contributions`` from the records read as a stream.
+    With the ``checkpoint`` folder of an earlier call, only records that have
+    arrived since are read and added."""
+    feeds.stream_annual_contributions(_feed(spark, data_dir), checkpoint or shared_dir(spark, "stream_annual"))
     return fresh_table(spark, "contributions")
 
 

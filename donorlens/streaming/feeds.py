@@ -104,7 +104,7 @@ def stream_export_totals(feed: DataFrame, checkpoint: str, table: str = "weekly_
     agg = export_totals(contribution_records(feed))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_keys(batch, table, ["export_date"])
+        replace_keys(materialize(batch), table, ["export_date"])
 
     query = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())

@@ -61,3 +61,15 @@ def test_monitors_equal_batch_aggregates(spark, sf_dir, scratch_dir):
     want = _sorted(feeds.future_alerts(recs))
     assert _sorted(spark.table("future_alerts_test")) == want
     assert len(want) == 0 or any("dated after" in str(w.message) for w in seen)
+
+
+def test_annual_job_goes_on_from_its_checkpoint(spark, sf_dir, scratch_dir):
+    raw = jobs.contribution_rows(spark, sf_dir)
+    early = F.col("published_at") < F.lit("2012-01-01T00:00:00Z").cast("timestamp")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+    for batches, part in enumerate((early, ~early), 1):
+        raw.where(part).write.mode("append").parquet(f"{scratch_dir}/contribution_rows.parquet")
+        got = jobs.stream_annual_contributions(spark, scratch_dir, checkpoint)
+        done = [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()]
+        assert len(done) >= batches
+    assert sorted(map(str, got.collect())) == sorted(map(str, jobs.contributions_table(spark, sf_dir).collect()))
