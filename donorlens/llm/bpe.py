@@ -26,6 +26,8 @@ WORD_END = "</w>"
 NO_PAIR = np.int64(1) << 60
 #: Bytes of text whose distinct words are encoded together; more text repeats more of them.
 SLICE_BYTES = 8 << 20
+#: Distinct words merged side by side.
+BLOCK = 1 << 15
 
 
 def byte_symbols() -> list[str]:
@@ -72,7 +74,7 @@ class Vocabulary:
         out: list[np.ndarray] = [np.zeros(0, int)] * len(pieces)
         for width in np.unique(widths).tolist():
             chosen = np.flatnonzero(widths == width)
-            step = max(1, (1 << 20) // width)
+            step = max(1, (1 << 17) // width)
             for low in range(0, len(chosen), step):
                 own = chosen[low : low + step]
                 for k, ids in zip(own.tolist(), self._merge_rows([pieces[k] for k in own.tolist()], sizes[own], width)):
@@ -191,7 +193,10 @@ def _coded(docs: DataFrame, text: str, vocabulary: str | None, columns: list[tup
             words = tokenize(data, offsets, BY_SPACE)
             _, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             raw = data.tobytes()
-            coded = table.encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[example].tolist(), words.ends[example].tolist())])
+            coded: list[np.ndarray] = []
+            for low in range(0, len(example), BLOCK):
+                own = example[low : low + BLOCK]
+                coded += table.encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[own].tolist(), words.ends[own].tolist())])
             new = finish(table, coded, which, words.first)
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *(pa.array(v, kind) for v, (_, kind, _) in zip(new, columns))], [*kept, *(name for name, *_ in columns)])
 

@@ -6,7 +6,7 @@ item (``window`` consecutive words, or all words of a shorter item) is a hit."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -173,16 +173,13 @@ def _union(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def with_hits(docs: DataFrame, items: DataFrame, text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = WINDOW, name: str = "found") -> DataFrame:
-    """``docs`` with one more column, ``name``: the number of words, the spans of hit words (end exclusive) and the ids of
-    the items found, sorted as strings. Null texts have no words; items without an id hit words but are not listed."""
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in docs.columns) + f", `{name}` {FOUND}"
-    context = docs.sparkSession.sparkContext
-    out = docs.withColumn(name, F.lit(None).cast(FOUND))
+def _searches(docs: DataFrame, items: DataFrame, text: str, name: str, item_id: str = "item_id", item_text: str = "text", window: int = WINDOW) -> list[Callable]:
+    """Steps over batches of documents, one for each automaton, which add what they find to column ``name``."""
+    steps = []
     for automaton in [*automata(items, item_id, item_text, window)] or [ItemAutomaton([], window)]:
-        shared = context.broadcast(automaton)
+        shared = docs.sparkSession.sparkContext.broadcast(automaton)
 
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, text):
                 words = tokenize(*text_bytes(batch.column(text)), ALPHANUMERIC_FOLDED)
                 hits = shared.value.scan(words)
@@ -195,17 +192,39 @@ def with_hits(docs: DataFrame, items: DataFrame, text: str = "text", item_id: st
                     rows.append({"n_words": n, "spans": [{"start": a, "end": b} for a, b in _union(spans)], "items": sorted(found)})
                 yield batch.set_column(batch.schema.get_field_index(name), name, pa.array(rows, _FOUND))
 
-        out = mapped(out, run, schema)
-    return out
+        steps.append(search)
+    return steps
+
+
+def _in_one_pass(docs: DataFrame, name: str, steps: list[Callable], schema: str) -> DataFrame:
+    """All steps in the same Python worker, over ``docs`` with an empty column ``name``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in steps:
+            batches = step(batches)
+        yield from batches
+
+    return mapped(docs.withColumn(name, F.lit(None).cast(FOUND)), run, schema)
+
+
+def _ddl(docs: DataFrame) -> str:
+    return ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in docs.columns)
+
+
+def with_hits(docs: DataFrame, items: DataFrame, text: str = "text", name: str = "found", **options: object) -> DataFrame:
+    """``docs`` with one more column, ``name``: the number of words, the spans of hit words (end exclusive) and the ids of
+    the items found, sorted as strings. Null texts have no words; items without an id hit words but are not listed.
+
+    Options: columns ``item_id`` and ``item_text`` of the items, and ``window``."""
+    return _in_one_pass(docs, name, _searches(docs, items, text, name, **options), f"{_ddl(docs)}, `{name}` {FOUND}")
 
 
 def without_benchmarks(docs: DataFrame, items: DataFrame, text: str = "text", max_share: float = MAX_SHARE, **options: object) -> DataFrame:
     """``docs`` with all hit spans cut out of ``text``, and without the rows in which hits cover more than ``max_share`` of the words."""
     columns = docs.columns
     name = "found_" + "_".join(columns)
-    schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in docs.columns)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
             found, texts = batch.column(name).to_pylist(), batch.column(text)
             keep = pa.array([sum(s["end"] - s["start"] for s in f["spans"]) <= max_share * f["n_words"] for f in found])
@@ -222,4 +241,4 @@ def without_benchmarks(docs: DataFrame, items: DataFrame, text: str = "text", ma
                 batch = batch.set_column(batch.schema.get_field_index(text), text, pa.array(new, texts.type))
             yield batch.filter(keep).select(columns)
 
-    return mapped(with_hits(docs, items, text, name=name, **options), run, schema)
+    return _in_one_pass(docs, name, [*_searches(docs, items, text, name, **options), cut], _ddl(docs))

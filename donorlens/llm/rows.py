@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from donorlens.llm.words import release_memory
 from donorlens.sources.tables import materialize
 
 #: Bytes of rows that go to Python at once, unless a single row is longer.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 8 << 20
 
 
 def steady_scans(session: SparkSession) -> None:
@@ -25,9 +27,14 @@ def steady_scans(session: SparkSession) -> None:
 
 
 def mapped(table: DataFrame, run: Callable, schema: str) -> DataFrame:
-    """``table.mapInArrow`` with steady scans."""
+    """``table.mapInArrow`` with steady scans, whose workers keep no memory once a task has ended."""
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        release_memory()
+
     steady_scans(table.sparkSession)
-    return table.mapInArrow(run, schema)
+    return table.mapInArrow(tidy, schema)
 
 
 def numbered(table: DataFrame, *columns: Column) -> DataFrame:

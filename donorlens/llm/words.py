@@ -6,6 +6,7 @@ word; equal words have equal hashes in every process."""
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -85,10 +86,16 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``limit`` bytes of text each, or of one row.
+def release_memory() -> None:
+    """Give freed memory back to the system, where the C library can, as Python workers live on after their task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
 
-    Memory of finished batches goes back to the system, as Python workers live on after their task."""
+def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``limit`` bytes of text each, or of one row."""
     for batch in batches:
         offsets = text_bytes(batch.column(text))[1]
         low = 0
@@ -97,7 +104,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             yield batch.slice(low, high - low)
             low = high
         del batch
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, value: np.ndarray) -> np.ndarray:
