@@ -379,15 +379,8 @@ def snapshot_change_report(spark: SparkSession, data_dir: str, before: str = CHA
 
 
 def weekly_upsert_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every weekly export into an emptied table ``contributions``, in
-    two runs: the exports published before 2012, then all of them (the
-    second run skips the exports the first applied)."""
-    raw = contribution_rows(spark, data_dir)
-    replace_table(spark.createDataFrame([], CONTRIBUTIONS_SCHEMA), "contributions")
-    replace_table(spark.createDataFrame([], history.LEDGER_SCHEMA), "contributions_applied_exports")
-    history.apply_exports(raw.where(F.col("published_at") < F.lit("2012-01-01T00:00:00Z").cast("timestamp")))
-    history.apply_exports(raw)
-    return history.apply_exports(raw)
+    """Merge the weekly exports that table ``contributions`` does not have yet into it."""
+    return history.apply_exports(contribution_rows(spark, data_dir), source=data_dir)
 
 
 def population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,6 +150,25 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
     return spark.table(name)
 
 
+def _details(spark: SparkSession, name: str) -> tuple[str, str]:
+    name = qualified(spark, name)
+    location = next(r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r[0] == "Location")
+    properties = {r[0]: r[1] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    return location, properties.get("maintained_version", "")
+
+
+def mark_maintained(spark: SparkSession, name: str, source: str = "") -> None:
+    """Note that the present version of ``name`` was written by an incremental job over ``source``."""
+    value = f"{_details(spark, name)[0]} {source}".replace("'", "%27")
+    spark.sql(f"ALTER TABLE {qualified(spark, name)} SET TBLPROPERTIES ('maintained_version' = '{value}')")
+
+
+def is_maintained(spark: SparkSession, name: str, source: str = "") -> bool:
+    """Whether nothing has replaced ``name`` since ``mark_maintained`` with the same source."""
+    location, mark = _details(spark, name)
+    return mark == f"{location} {source}".replace("'", "%27")
+
+
 def fresh_table(spark: SparkSession, name: str) -> DataFrame:
     """Table ``name`` with its file listing refreshed, for reading a table
     that another session (such as a streaming batch) has rewritten."""

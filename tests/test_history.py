@@ -4,6 +4,7 @@ brute-force rebuilds."""
 from pyspark.sql import functions as F
 
 from donorlens.plans import history, jobs, models
+from donorlens.sources.tables import fresh_table, replace_table
 
 CUT_A = "2012-01-01T00:00:00Z"
 CUT_B = "2016-01-01T00:00:00Z"
@@ -102,3 +103,15 @@ def test_population_upsert_batches_are_idempotent_and_recoverable(spark, sf_dir,
     history._append_ledger(spark, f"{table}_applied_batches", [decades[-1]], staged, "pending")
     history.population_upsert(raw.where(decade == decades[-1]), table, batch_id=decades[-1])
     assert _sorted(spark.table(f"default.{table}")) == want
+
+
+def test_upserts_over_tables_that_another_job_built(spark, sf_dir):
+    raw, estimates = jobs.contribution_rows(spark, sf_dir), jobs.population_rows(spark, sf_dir)
+    want, people = models.annual_contributions(raw), models.annual_population(estimates)
+    for _ in range(2):
+        replace_table(want, "built_contributions")
+        history.apply_exports(raw, "built_contributions", "built_ledger")
+        assert _sorted(fresh_table(spark, "built_contributions")) == _sorted(want)
+    replace_table(people, "built_population")
+    history.population_upsert(estimates.where("ref_date >= '2019'"), "built_population")
+    assert _sorted(fresh_table(spark, "built_population")) == _sorted(people)
