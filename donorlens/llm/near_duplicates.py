@@ -22,6 +22,8 @@ from donorlens.sources.tables import last_result_kept, materialize
 SHINGLE, SIMILAR = 5, 0.8
 #: At a similarity of 0.8, one in 20,000 pairs shares no band.
 BANDS, BAND_ROWS = 25, 5
+#: Texts of one side, and their bytes, that are compared with each other at once.
+BLOCK_ROWS, BLOCK_BYTES = 500, 1 << 20
 
 
 def shingles(words: Tokens, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +82,7 @@ def band_keys(signatures: np.ndarray, bands: int = BANDS) -> np.ndarray:
 
 
 def _signed(rows: DataFrame) -> DataFrame:
-    """``row``, ``copy`` and band keys of each text; the keys are null where it has no words."""
+    """``row``, ``copy``, bytes and band keys of each text; the keys are null where it has no words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 4 << 20):
@@ -88,62 +90,113 @@ def _signed(rows: DataFrame) -> DataFrame:
             elements, owner = shingles(words)
             keys = band_keys(dart_signatures(elements, owner, batch.num_rows, BANDS * BAND_ROWS))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * BANDS, pa.int32()), pa.array(keys.ravel()), mask=pa.array(words.counts == 0))
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("copy"), lists], ["row", "copy", "bands"])
+            size = pa.array(np.diff(text_bytes(batch.column("text"))[1]), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("copy"), size, lists], ["row", "copy", "size", "bands"])
 
-    return mapped(rows, run, "row bigint, copy bigint, bands array<bigint>")
+    return mapped(rows, run, "row bigint, copy bigint, size bigint, bands array<bigint>")
+
+
+def _sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The different shingles of each text and the text of each, in order of texts."""
+    elements, owner = shingles(tokenize(*text_bytes(column), ALPHANUMERIC_FOLDED))
+    order = np.lexsort((elements, owner))
+    elements, owner = elements[order], owner[order]
+    new = np.ones(len(elements), bool)
+    new[1:] = (elements[1:] != elements[:-1]) | (owner[1:] != owner[:-1])
+    return elements[new], owner[new]
 
 
 def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Jaccard similarity of the shingles of each pair of texts."""
-    parts = []
-    for column in (left, right):
-        elements, owner = shingles(tokenize(*text_bytes(column), ALPHANUMERIC_FOLDED))
-        order = np.lexsort((elements, owner))
-        elements, owner = elements[order], owner[order]
-        new = np.ones(len(elements), bool)
-        new[1:] = (elements[1:] != elements[:-1]) | (owner[1:] != owner[:-1])
-        parts.append((elements[new], owner[new]))
-    elements, owner = (np.concatenate(x) for x in zip(*parts))
+    elements, owner = (np.concatenate(x) for x in zip(_sets(left), _sets(right)))
     order = np.lexsort((elements, owner))
     elements, owner = elements[order], owner[order]
     shared = np.bincount(owner[1:][(elements[1:] == elements[:-1]) & (owner[1:] == owner[:-1])], minlength=len(left))
     return shared / np.maximum(1, np.bincount(owner, minlength=len(left)) - shared)
 
 
-def _checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``pairs`` (rows ``a`` and ``b``) with ``linked``, whether their texts are similar enough."""
+def all_similar(elements: np.ndarray, owner: np.ndarray, sets: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of ``sets`` sets that are similar enough; each element is given once for each of its sets."""
+    _, which, times = np.unique(elements, return_inverse=True, return_counts=True)
+    place = np.cumsum(times > 1) - 1
+    common = times[which] > 1
+    column, row = place[which[common]], owner[common]
+    order = np.argsort(column)
+    column, row = column[order], row[order]
+    shared = np.zeros((sets, sets), np.float32)
+    for low in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        has = np.zeros((sets, int(column[b - 1]) - low + 1), np.float32)
+        has[row[a:b], column[a:b] - low] = 1
+        shared += has @ has.T
+    size = np.bincount(owner, minlength=sets)
+    left, right = np.nonzero(np.triu(shared, 1))
+    both = shared[left, right].astype(np.float64)
+    near = both / (size[left] + size[right] - both) >= SIMILAR
+    return left[near], right[near]
+
+
+def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (rows ``a`` and ``b``) whose texts are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a", 4 << 20):
             linked = pa.array(similarity(batch.column("text_a"), batch.column("text_b")) >= SIMILAR)
-            yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b"), linked], ["a", "b", "linked"])
+            yield batch.select(["a", "b"]).filter(linked)
 
     both = pairs.join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
-    return mapped(both.select("a", "b", "text_a", "text_b"), run, "a bigint, b bigint, linked boolean")
+    return mapped(both.select("a", "b", "text_a", "text_b"), run, "a bigint, b bigint")
+
+
+def _links_of_groups(banded: DataFrame, heads: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a`` and ``b`` of groups that have similar texts in a band whose first row is in neither or only one of them.
+
+    Of two texts in different groups at least one is not in the group of the band's first row. So these, the rest, are
+    compared with all of the band, block by block: a large group costs no pairs of its own rows."""
+    group = F.coalesce("root", "a").alias("group")
+    hubs = heads.join(groups, F.col("b") == F.col("id"), "left").select("band", "b", F.coalesce("root", "b").alias("hub"))
+    members = materialize(banded.join(hubs, "band").join(groups, F.col("a") == F.col("id"), "left").select("band", "a", "size", group, (F.col("a") == F.col("b")).alias("head"), (F.coalesce("root", "a") != F.col("hub")).alias("rest")), "members")
+    later, rest = F.when(~F.col("head"), F.col("group")), F.when(F.col("rest"), F.col("size"))
+
+    def blocks(size):
+        return F.greatest(F.lit(1), F.ceil(F.count(size) / BLOCK_ROWS), F.ceil(F.sum(size) / BLOCK_BYTES)).cast("int")
+
+    open_bands = members.groupBy("band").agg(F.min(later).alias("low"), F.max(later).alias("high"), blocks(rest).alias("down"), blocks(F.col("size")).alias("across")).where("low != high").drop("low", "high")
+    down, across = F.pmod(F.xxhash64("a"), "down").cast("int"), F.pmod(F.xxhash64("a", F.lit(1)), "across").cast("int")
+    column = F.transform(F.sequence(F.lit(0), F.col("down") - 1), lambda k: F.struct(k.alias("down"), across.alias("across")))
+    line = F.transform(F.sequence(F.lit(0), F.col("across") - 1), lambda k: F.struct(down.alias("down"), k.alias("across")))
+    tiles = members.join(open_bands, "band").select("band", "a", "group", F.explode(F.when(F.col("rest"), F.array_union(column, line)).otherwise(column)).alias("tile"))
+    packed = tiles.join(texts, F.col("a") == F.col("row")).groupBy("band", "tile").agg(F.collect_list("group").alias("groups"), F.collect_list("text").alias("texts"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                group, column = (batch.column(c).slice(k, 1).flatten() for c in ("groups", "texts"))
+                group = group.to_numpy()
+                left, right = (group[x] for x in all_similar(*_sets(column), len(group)))
+                found = np.unique(np.stack([np.maximum(left, right), np.minimum(left, right)])[:, left != right], axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], ["a", "b"])
+
+    return mapped(packed.select("groups", "texts"), run, "a bigint, b bigint").distinct()
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
     """``row`` and ``first`` of each text: the first row of its group of near duplicates, itself if there is no other.
 
     ``rows`` has ``row`` and ``text``. Equal texts form a group at once, and one of each goes on. Within a band, all are
-    checked against its first row, so that a large group makes no pairs of all its rows. Where that check fails, the
-    band's rows are checked against a second one, which differs from band to band. Texts without words stand alone."""
+    first checked against its first row, so that a large group makes no pairs of all its rows. Texts of a band that are
+    in different groups after that are all compared with each other. Texts without words stand alone."""
     signed = materialize(_signed(rows.select("row", F.xxhash64("text").alias("copy"), F.coalesce("text", F.lit("")).alias("text"))), "signatures")
-    copies = signed.where("bands is not null").groupBy("copy").agg(F.min("row").alias("a"), F.first("bands").alias("bands"))
-    banded = copies.select("a", F.explode("bands").alias("band"))
-    heads = banded.groupBy("band").agg(F.min("a").alias("b"), F.min_by("a", F.xxhash64("a", "band")).alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
-    near = banded.join(heads, "band")
-    pairs = materialize(near.where("a != b").select("a", "b").distinct(), "pairs")
+    copies = signed.where("bands is not null").groupBy("copy").agg(F.min("row").alias("a"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    banded = copies.select("a", "size", F.explode("bands").alias("band"))
+    heads = materialize(banded.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1"), "heads")
+    pairs = materialize(banded.join(heads, "band").where("a != b").select("a", "b").distinct(), "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "row")
     texts = materialize(picked(rows, wanted), "texts")
-    first = materialize(_checked(pairs, texts), "links")
-    failed = first.where("not linked").select(F.col("a").alias("failed")).distinct()
-    others = near.where("a != other").select("a", F.col("other").alias("b")).distinct()
-    again = others.join(failed, F.col("a") == F.col("failed"), "left_semi").union(others.join(failed, F.col("b") == F.col("failed"), "left_semi"))
-    again = again.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    links = first.unionByName(_checked(again, texts)).where("linked")
-    groups = components(links.select("a", "b"))
-    of_copy = copies.select("copy", "a").join(groups, F.col("a") == F.col("id"), "left").select("copy", F.coalesce("root", "a").alias("first"))
+    groups = components(_linked(pairs, texts))
+    joined = components(_links_of_groups(banded, heads.where("n > 2"), groups, texts)).toDF("group", "joined")
+    of_copy = copies.select("copy", "a").join(groups, F.col("a") == F.col("id"), "left").select("copy", F.coalesce("root", "a").alias("group"))
+    of_copy = of_copy.join(joined, "group", "left").select("copy", F.coalesce("joined", "group").alias("first"))
     return signed.select("row", F.when(F.col("bands").isNotNull(), F.col("copy")).alias("copy")).join(of_copy, "copy", "left").select("row", F.coalesce("first", "row").alias("first"))
 
 

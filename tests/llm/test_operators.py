@@ -171,6 +171,18 @@ def test_near_duplicates_keep_one_of_each_group(spark, docs, none):
     assert near_duplicates.duplicate_groups(none).count() == 0
 
 
+def test_near_duplicates_are_found_among_texts_of_one_template(spark):
+    template = words(10, 254)
+    texts = [template + words(1000 + k // 2, 14) + words(5000 + k, 30) for k in range(400)]
+    chance = random.Random(6)
+    chance.shuffle(texts)
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    near = {(a, b) for a in range(400) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    rows = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id bigint, text string").repartition(1)
+    group = {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(rows).collect()}
+    assert len(near) >= 200 and [(a, b) for a, b in near if group[a] != group[b]] == []
+
+
 def test_components(spark):
     links = spark.createDataFrame([(5, 4), (4, 3), (3, 2), (9, 8), (8, 7), (9, 7), (6, 6)], "a bigint, b bigint")
     assert {(r.id, r.root) for r in components(links).collect()} == {(2, 2), (3, 2), (4, 2), (5, 2), (7, 7), (8, 7), (9, 7)}
