@@ -185,9 +185,10 @@ def duplicate_rows(rows: DataFrame) -> DataFrame:
 
     ``rows`` has ``row`` and ``text``. Equal texts form a group at once, and one of each goes on. Within a band, all are
     first checked against its first row, so that a large group makes no pairs of all its rows. Texts of a band that are
-    in different groups after that are all compared with each other. Texts without words stand alone."""
-    signed = materialize(_signed(rows.select("row", F.xxhash64("text").alias("copy"), F.coalesce("text", F.lit("")).alias("text"))), "signatures")
-    copies = signed.where("bands is not null").groupBy("copy").agg(F.min("row").alias("a"), F.first("size").alias("size"), F.first("bands").alias("bands"))
+    in different groups after that are all compared with each other. Texts without words are only alike if they are
+    equal, and null ones stand alone."""
+    signed = materialize(_signed(rows.select("row", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("copy"), F.coalesce("text", F.lit("")).alias("text"))), "signatures")
+    copies = signed.where("copy is not null").groupBy("copy").agg(F.min("row").alias("a"), F.first("size").alias("size"), F.first("bands").alias("bands"))
     banded = copies.select("a", "size", F.explode("bands").alias("band"))
     heads = materialize(banded.groupBy("band").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1"), "heads")
     pairs = materialize(banded.join(heads, "band").where("a != b").select("a", "b").distinct(), "pairs")
@@ -197,7 +198,7 @@ def duplicate_rows(rows: DataFrame) -> DataFrame:
     joined = components(_links_of_groups(banded, heads.where("n > 2"), groups, texts)).toDF("group", "joined")
     of_copy = copies.select("copy", "a").join(groups, F.col("a") == F.col("id"), "left").select("copy", F.coalesce("root", "a").alias("group"))
     of_copy = of_copy.join(joined, "group", "left").select("copy", F.coalesce("joined", "group").alias("first"))
-    return signed.select("row", F.when(F.col("bands").isNotNull(), F.col("copy")).alias("copy")).join(of_copy, "copy", "left").select("row", F.coalesce("first", "row").alias("first"))
+    return signed.select("row", "copy").join(of_copy, "copy", "left").select("row", F.coalesce("first", "row").alias("first"))
 
 
 def duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

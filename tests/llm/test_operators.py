@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from donorlens.llm import bpe, decontaminate, html_text, line_dedup, lm_score, near_duplicates, pii, quality, secrets, sharding
 from donorlens.llm.clusters import components
 from donorlens.llm.ngram_trie import EliasFano, Trie
@@ -183,6 +184,17 @@ def test_near_duplicates_are_found_among_texts_of_one_template(spark):
     assert len(near) >= 200 and [(a, b) for a, b in near if group[a] != group[b]] == []
 
 
+def test_copies_leave_one_whole_document(spark):
+    lines = [" ".join(words(20 + k, 12)) for k in range(20)]
+    texts = ["\n".join([*lines, f"{word} only here"]) for word in words(50, 12)] + ["\n".join(lines)] * 12
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").repartition(1)
+    cut = corpus_pipeline.single_lines(spark, rows, "")
+    left = [r.text for r in corpus_pipeline.single_documents(spark, cut, "").collect()]
+    assert len(left) == 1 and left[0] in texts
+    signs = spark.createDataFrame([("--- !",), ("--- !",), ("?",), (None,), (None,)], "text string").repartition(1)
+    assert near_duplicates.without_duplicates(signs).count() == 4
+
+
 def test_components(spark):
     links = spark.createDataFrame([(5, 4), (4, 3), (3, 2), (9, 8), (8, 7), (9, 7), (6, 6)], "a bigint, b bigint")
     assert {(r.id, r.root) for r in components(links).collect()} == {(2, 2), (3, 2), (4, 2), (5, 2), (7, 7), (8, 7), (9, 7)}
