@@ -1,4 +1,4 @@
-"""Removal of lines that many documents repeat, also where copies differ in up to two characters.
+"""Removal of lines that other documents repeat, also where copies differ in up to two characters.
 
 The similarity join cuts each line into three segments. Two edits leave one segment whole, so a line within
 two edits has it as a substring at nearly the same place. Segments and substrings meet by hash, and a banded
@@ -21,8 +21,10 @@ from donorlens.sources.tables import last_result_kept, materialize
 EDITS = 2
 #: Shorter lines must be equal: two edits would turn many into each other.
 SHORTEST = 20
-#: Documents that a line must be found in to be boilerplate.
+#: Documents that a short line must be found in to be boilerplate; it may recur by chance.
 COMMON = 10
+#: Characters from which on a line does not recur by chance, so that two documents are enough.
+LONG = 50
 
 
 def within(a: str, b: str, edits: int) -> bool:
@@ -137,11 +139,12 @@ def line_classes(docs: DataFrame, text: str = "text") -> DataFrame:
 def line_verdicts(docs: DataFrame, text: str = "text", common: int = COMMON) -> DataFrame:
     """``row``, ``number``, ``class``, ``links`` and ``repeated`` of each line that is not blank.
 
-    A line is repeated if at least ``common`` documents have its class and another one comes before it."""
-    places = materialize(_places(docs, text).select("row", "number", "id"), "places")
+    A line is repeated if another one of its class comes before it and at least ``common`` documents have the class, or two if it is long."""
+    places = materialize(_places(docs, text).select("row", "number", "id", (F.length("line") >= LONG).alias("long")), "places")
     known = materialize(line_classes(docs, text), "classes")
-    placed = places.join(known, "id", "left").select("row", "number", F.coalesce("class", "id").alias("class"), F.coalesce("links", F.lit(0)).alias("links"))
-    spread = placed.groupBy("class", "row").agg(F.min("number").alias("number")).groupBy("class").agg(F.count("*").alias("n"), F.min(F.struct("row", "number")).alias("first")).where(F.col("n") >= common)
+    placed = places.join(known, "id", "left").select("row", "number", "long", F.coalesce("class", "id").alias("class"), F.coalesce("links", F.lit(0)).alias("links"))
+    spread = placed.groupBy("class", "row").agg(F.min("number").alias("number"), F.bool_or("long").alias("long")).groupBy("class").agg(F.count("*").alias("n"), F.min(F.struct("row", "number")).alias("first"), F.bool_or("long").alias("any_long"))
+    spread = spread.where(F.col("n") >= F.when(F.col("any_long"), min(common, 2)).otherwise(common))
     verdict = F.col("first").isNotNull() & (F.struct("row", "number") != F.col("first"))
     return placed.join(spread, "class", "left").select("row", "number", "class", "links", verdict.alias("repeated"))
 

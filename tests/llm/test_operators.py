@@ -119,6 +119,13 @@ def test_edit_join_finds_all_similar_lines(spark, docs, none):
     assert line_dedup.repeated_lines(none).count() == 0
 
 
+def test_long_lines_are_cut_from_the_second_document_on(spark):
+    long, short = " ".join(words(60, 30)), "Read more"
+    texts = ["\n".join([" ".join(words(61 + k, 30)), long, short]) for k in range(2)]
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string").repartition(1)
+    assert sorted(r.repeated for r in line_dedup.repeated_lines(rows).collect()) == [[], [1]]
+
+
 def test_secrets_match_the_patterns(spark, docs, none):
     # Invented credentials.
     texts = ["api-key api_key = 'abcdef12' é token:\"xyz\" secret=a.b-c_d", "AKIA" + "A1" * 8 + " AKIAX", "0123456789abcdef" * 2 + "zz deadbeef", None, ""]
