@@ -23,8 +23,8 @@ MEASURES = "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines
 MIN_WORDS, MAX_REPEATED = 50, 50
 #: Interquartile ranges that a measure may lie beyond its language's quartiles, and what byte share is always allowed.
 FENCE, FREE_BYTES = 1.5, 0.1
-#: A language with a smaller share of the documents is held to the bands of all, so that there are at most 1,000 bands.
-MIN_SHARE = 0.001
+#: Texts that a language must have for quartiles; with fewer, only the base rules hold for it.
+LEAST_TEXTS = 20
 
 
 def _default_model() -> str:
@@ -116,23 +116,17 @@ def judged(table: DataFrame, language: str | None = "lang", name: str = "measure
 
     A text is outside its language's band when it needs far more tokens for its characters than usual and spreads them
     unevenly (symbols and markup between the words do both, one long key in a short text only the first), or when many
-    more of its tokens are bytes. Bands come from all texts that passed the base rules. Null languages have one band."""
+    more of its tokens are bytes. Bands come from all texts of the language that passed the base rules. Null languages have one band."""
     n = F.col(f"{name}.n_words")
     table = table.withColumn("base_failed", (n < MIN_WORDS) | (100 * F.col(f"{name}.n_repeat_words") > MAX_REPEATED * n))
-    passed = table.where(~F.col("base_failed"))
-    overall = passed.agg(F.count("*").alias("n"), *_quartiles(name)).first()
     of = F.coalesce(F.col(language).cast("string"), F.lit("")) if language else F.lit("")
-    own = passed.groupBy(of.alias("language")).agg(F.count("*").alias("n"), *_quartiles(name)).where(F.col("n") >= MIN_SHARE * overall.n).collect() if overall.n else []
-
-    def outside(band) -> F.Column:
-        (low, high), (_, most), (even, _) = band.chars_per_token, band.byte_share, band.evenness
-        costly = F.col(f"{name}.chars_per_token") < low - FENCE * (high - low)
-        return (costly & (F.col(f"{name}.evenness") < even)) | (F.col(f"{name}.byte_share") > most + FREE_BYTES)
-
-    verdict = outside(overall) if overall.n else F.lit(False)
-    for band in own:
-        verdict = F.when(of == band.language, outside(band)).otherwise(verdict)
-    return table.withColumn("kept", ~F.col("base_failed") & ~verdict)
+    own = table.where(~F.col("base_failed")).groupBy(of.alias("language")).agg(F.count("*").alias("n"), *_quartiles(name)).where(F.col("n") >= LEAST_TEXTS)
+    bands = materialize(own.select(F.struct("*").alias("band")), "bands")
+    (low, high), most, even = (F.col("band.chars_per_token")[k] for k in (0, 1)), F.col("band.byte_share")[1], F.col("band.evenness")[0]
+    costly = F.col(f"{name}.chars_per_token") < low - FENCE * (high - low)
+    outside = (costly & (F.col(f"{name}.evenness") < even)) | (F.col(f"{name}.byte_share") > most + FREE_BYTES)
+    judged = table.join(bands, of == F.col("band.language"), "left")
+    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False))).drop("band")
 
 
 def keep_good(docs: DataFrame, text: str = "text", language: str = "lang", model_path: str | None = None) -> DataFrame:

@@ -276,6 +276,14 @@ def test_quality_measures(spark, docs, none):
 
 
 
+def test_rare_languages_have_their_own_bands(spark):
+    language = F.expr("case when id < 30 then 'ko' when id = 30 then 'am' else 'en' end")
+    share = F.expr("case when id = 0 then 0.9D when id < 30 then 0.21D when id = 30 then 0.81D when id = 31 then 0.5D else 0.0D end")
+    measures = F.struct(F.lit(100).alias("n_words"), F.lit(0).alias("n_repeat_words"), F.lit(4.0).alias("chars_per_token"), share.alias("byte_share"), F.lit(0.9).alias("evenness"))
+    table = spark.range(40_000).select("id", language.alias("lang"), measures.alias("measures"))
+    assert sorted(r.id for r in quality.judged(table).where("not kept").collect()) == [0, 31]
+
+
 def test_row_numbers_do_not_depend_on_the_cores_at_hand(spark, scratch_dir):
     path, cores = f"{scratch_dir}/numbered", "spark.sql.leafNodeDefaultParallelism"
     spark.range(800).repartition(8).write.parquet(path)
