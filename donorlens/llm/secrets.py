@@ -3,7 +3,7 @@
 Long unbroken strings pass three tests of randomness in the alphabet of their inferred encoding: a
 chi-squared test of uniformity, a runs test about the middle of the alphabet, and lag-one serial
 correlation. For each encoding and length class, the combined p-value must reach a threshold at which
-few of the accepted strings are estimated not to be random."""
+few of the accepted strings are estimated not to be random, or a fixed one where there are too few to tell."""
 
 from __future__ import annotations
 
@@ -31,6 +31,8 @@ ENCODINGS = [
 ]
 #: Share of accepted strings that may not be random, and the steps in which thresholds are tried.
 FALSE_SHARE, STEPS = 0.1, 20
+#: The lowest accepted p-value where too few strings look random to estimate how many are.
+ALONE = 0.1
 
 
 def matches(text: Column, kind: str, order: int, pattern: str, group: int, least: int) -> Column:
@@ -93,8 +95,8 @@ def _tests(own: Column) -> Column:
 def _thresholds(found: DataFrame) -> dict[tuple[int, int], float]:
     """The lowest accepted p-value of each encoding and length class.
 
-    Random strings have even p-values, so those over one half tell how many there are at all, unless they are
-    too few to differ from none; whatever is accepted beyond their expected number is counted as false. Equal strings
+    Random strings have even p-values, so those over one half tell how many there are at all. Where they are too few
+    to differ from none, the threshold is fixed, so that a lone key is found as well. Elsewhere, whatever is accepted beyond their expected number is counted as false. Equal strings
     count once. At most 6 x 32 classes of ``STEPS`` counts reach the driver."""
     step = F.least(F.lit(STEPS - 1), F.floor(F.col("c.p") * STEPS)).alias("step")
     strings = found.select(F.explode("candidates").alias("c")).select("c.encoding", "c.length_class", step, F.xxhash64("c.span.value").alias("string")).distinct()
@@ -105,7 +107,10 @@ def _thresholds(found: DataFrame) -> dict[tuple[int, int], float]:
     out = {}
     for key, own in counts.items():
         upper = sum(own[STEPS // 2 :])
-        random = min(sum(own), 2 * upper) if upper > 2 * upper**0.5 else 0
+        if upper <= 2 * upper**0.5:
+            out[key] = ALONE
+            continue
+        random = min(sum(own), 2 * upper)
         for step in range(1, STEPS):
             accepted = sum(own[step:])
             if accepted and accepted - random * (1 - step / STEPS) <= FALSE_SHARE * accepted:

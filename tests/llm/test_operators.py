@@ -143,6 +143,15 @@ def test_random_strings_are_told_from_words(spark):
     assert sum(found[k] for k in range(300)) > 250 and sum(found[k] for k in range(300, 600)) < 30
 
 
+def test_a_lone_key_is_found(spark):
+    # Invented keys.
+    chance = random.Random(8)
+    keys = ["".join(chance.choice(letters) for _ in range(n)) for letters, n in (("0123456789ABCDEF", 40), (secrets.ENCODINGS[-1][0], 88))]
+    rows = [*enumerate([*keys, "/".join(words(3, 8)), "=" * 3 + "-" * 40])]
+    found = {r.doc_id: [s.value for s in r.spans] for r in secrets.secrets(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert found == {0: [keys[0]], 1: [keys[1]], 2: [], 3: []}
+
+
 def test_shards_are_even_and_numbered(spark, docs, none, scratch_dir):
     rows = spark.createDataFrame([(k, "x" * (k % 97) * 9) for k in range(3000)], "doc_id bigint, text string")
     placed = sharding.sharded(rows, 7, os.path.join(scratch_dir, "map")).groupBy("shard").agg(F.sum("size").alias("size"), F.count("*").alias("n"), F.max("position").alias("last"), F.countDistinct("position").alias("places")).collect()
