@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from donorlens.llm import bpe, decontaminate, html_text, line_dedup, lm_score, near_duplicates, pii, quality, secrets, sharding
+from donorlens.llm import bpe, byte_bpe, decontaminate, html_text, line_dedup, lm_score, near_duplicates, pii, quality, secrets, sharding
 from donorlens.sources.tables import shared_dir
 
 SHARDS = 40
@@ -87,3 +87,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents").select("doc_id", "lang", "text")
     table = quality.judged(quality.materialize(quality.measured(docs, keep_text=False), "quality"))
     return table.select("doc_id", "measures.*", "base_failed", "kept")
+
+
+def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level token counts and digests of each document's token ids and of the bytes that they decode to."""
+    coded = byte_bpe.decoded(byte_bpe.encoded(read(spark, folder, "documents").select("doc_id", "text")))
+    return coded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
