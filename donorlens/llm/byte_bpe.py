@@ -8,8 +8,8 @@ word numbers, never of texts."""
 from __future__ import annotations
 
 import base64
+import json
 import os
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import chain, count
@@ -17,8 +17,10 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +33,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: The same cuts, but only those beside white space.
 WORDS = regex.compile(r" ?\S+|\s+(?!\S)|\s+")
 #: White space other than the space and the line feed, and the mark that stands between words.
-RARE = re.compile("[\0\t\x0b\x0c\r\x85\xa0  -     　]")
+RARE = regex.compile(r"[[\s\0]--[ \n]]", regex.V1)
 #: Bytes of text that share one table of distinct words, unless a single text is longer.
 BLOCK_BYTES = 32 << 20
 #: Groups that words are dealt into; a task holds the distinct words of one group at a time.
-GROUPS = 1024
+GROUPS = 256
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -79,30 +81,35 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[pa.Ar
         yield block, documents, places, list(numbers)
 
 
+def _packed(values: np.ndarray | list[str]) -> bytes:
+    """Small numbers or strings in few bytes, for moving them between tasks."""
+    plain = json.dumps(values) if isinstance(values, list) else values.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return zstandard.compress(plain.encode() if isinstance(plain, str) else plain)
+
+
+def _numbers(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's distinct words with their numbers, a row for each group of words."""
     for block, _, _, words in _blocks(batches):
         group = np.fromiter((crc32(w.encode()) % GROUPS for w in words), np.int32, len(words))
         order = np.argsort(group, kind="stable")
         found, first = np.unique(group[order], return_index=True)
-        offsets = pa.array(np.append(first, len(words)).astype(np.int32))
-        texts = pa.array(words, pa.string()).take(pa.array(order))
-        columns = [np.full(len(found), block), found, pa.ListArray.from_arrays(offsets, pa.array(order.astype(np.int32))), pa.ListArray.from_arrays(offsets, texts)]
+        parts = np.split(order, first[1:]) if len(words) else []
+        columns = [np.full(len(found), block), found, pa.array([_packed(p) for p in parts], pa.binary()), pa.array([_packed([words[k] for k in p.tolist()]) for p in parts], pa.binary())]
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["block", "group", "numbers", "words"])
 
 
-def _lists(values: list[np.ndarray]) -> pa.ListArray:
-    ends = np.cumsum([0, *map(len, values)])
-    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.concatenate([np.zeros(0, np.int32), *values])))
-
-
 def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document with its block and the numbers of its words in order."""
     for block, documents, places, _ in _blocks(batches):
         low = 0
         for own in documents:
             if len(own):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), block)), own, _lists(places[low : low + len(own)])], ["block", "document", "places"])
+                packed = pa.array([_packed(p) for p in places[low : low + len(own)]], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), block)), own, packed], ["block", "document", "places"])
             low += len(own)
 
 
@@ -126,34 +133,35 @@ def encoded(docs: DataFrame, text: str = "text", ranks: str | None = None, ids:
             for group, words in zip(batch.column("group").to_pylist(), batch.column("words")):
                 if group != last:
                     known, last = {}, group
-                own = words.as_py()
+                own = json.loads(zstandard.decompress(words.as_py()))
                 for word in own:
                     if word not in known:
                         known[word] = coder.encode_ordinary(word)
                 own = [known[word] for word in own]
-                found.append(np.fromiter(chain.from_iterable(own), np.int32))
-                sizes.append(np.fromiter(map(len, own), np.int32, len(own)))
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("numbers"), _lists(found), _lists(sizes)], ["block", "numbers", "ids", "sizes"])
+                found.append(_packed(np.fromiter(chain.from_iterable(own), np.int32)))
+                sizes.append(_packed(np.fromiter(map(len, own), np.int32, len(own))))
+            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("numbers"), pa.array(found, pa.binary()), pa.array(sizes, pa.binary())], ["block", "numbers", "ids", "sizes"])
 
     def assemble(answers: pa.Table, documents: pa.Table) -> pa.Table:
-        numbers, sizes, found = (answers.column(c).combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("numbers", "sizes", "ids"))
+        none = np.zeros(0, np.int32)
+        numbers, sizes, found = (np.concatenate([none, *(_numbers(x.as_py()) for x in answers.column(c))]) for c in ("numbers", "sizes", "ids"))
         first, length = np.zeros(len(numbers), np.int64), np.full(len(numbers), -1)
         first[numbers], length[numbers] = np.cumsum(sizes) - sizes, sizes
-        out = []
-        for chunk in documents.column("places").chunks:
-            for places in chunk:
-                own = places.values.to_numpy(zero_copy_only=False)
-                if len(own) and (own.max() >= len(length) or length[own].min() < 0):
-                    raise ValueError("the documents changed between two scans; store them first")
-                size = length[own]
-                out.append(found[np.repeat(first[own] - np.cumsum(size) + size, size) + np.arange(size.sum())])
-        table = pa.Table.from_arrays([documents.column("document"), pa.chunked_array([_lists(out)])], ["document", "ids"])
+        out = [none]
+        for places in documents.column("places"):
+            own = _numbers(places.as_py())
+            if len(own) and (own.max() >= len(length) or length[own].min() < 0):
+                raise ValueError("the documents changed between two scans; store them first")
+            size = length[own]
+            out.append(found[np.repeat(first[own] - np.cumsum(size) + size, size) + np.arange(size.sum())])
+        ends = pa.array(np.cumsum([*map(len, out)]).astype(np.int32))
+        ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(out)))
         release_memory()
-        return table
+        return pa.Table.from_arrays([documents.column("document"), ids], ["document", "ids"])
 
-    asked = mapped(rows.select("document", "text"), _ask, "block bigint, `group` int, numbers array<int>, words array<string>")
-    answers = mapped(asked.repartition("group").sortWithinPartitions("group"), answer, "block bigint, numbers array<int>, ids array<int>, sizes array<int>")
-    places = mapped(rows, _places, f"block bigint, document {kind}, places array<int>")
+    asked = mapped(rows.select("document", "text"), _ask, "block bigint, `group` int, numbers binary, words binary")
+    answers = mapped(asked.repartition("group").sortWithinPartitions("group"), answer, "block bigint, numbers binary, ids binary, sizes binary")
+    places = mapped(rows, _places, f"block bigint, document {kind}, places binary")
     found = answers.groupBy("block").cogroup(places.groupBy("block")).applyInArrow(assemble, f"document {kind}, ids array<int>")
     return found.select("document.*", F.col("ids").alias(ids))
 
@@ -169,9 +177,12 @@ def decoded(docs: DataFrame, ids: str = "token_ids", ranks: str | None = None, t
         tokens = read_ranks(path)
         table = pa.array(sorted(tokens, key=tokens.get), pa.binary())
         for batch in batches:
-            lists = batch.column(ids)
-            whole = [b"".join(table.take(own.values).to_pylist()) if own.is_valid else b"" for own in lists]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(whole, pa.binary())], [*kept, text])
+            sizes = pc.fill_null(pc.list_value_length(batch.column(ids)), 0).to_numpy()
+            parts = table.take(batch.column(ids).flatten())
+            # The tokens lie one after another, so that only the ends of the texts are new.
+            ends = np.frombuffer(parts.buffers()[1], np.int32)[parts.offset + np.cumsum([0, *sizes])] if len(parts) else np.zeros(len(sizes) + 1, np.int32)
+            whole = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), parts.buffers()[2] or pa.py_buffer(b"")])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), whole], [*kept, text])
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept), f"`{text}` binary"])
     return mapped(docs, run, schema)
