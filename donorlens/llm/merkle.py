@@ -120,7 +120,8 @@ def proved(table: DataFrame, group: str, order: str, leaf: Column, claimed: Colu
     rows, pieces = placed(rows, ["kin", "rank", "leaf"])
     # One row for each group, which are few enough for one task.
     trees = materialize(pieces.groupBy("kin").agg(F.sum("size").alias("n")).withColumn("tree", F.row_number().over(Window.orderBy("kin")).cast("bigint") - 1), "trees")
-    rows = rows.join(trees.withColumnRenamed("kin", "its_kin"), F.col("kin").eqNullSafe(F.col("its_kin")))
+    own = trees.select(F.col("kin").alias("its_kin"), F.col("tree").alias("tree"), F.col("n").alias("n"))
+    rows = rows.join(own, F.col("kin").eqNullSafe(F.col("its_kin")))
     kind = f"document {rows.schema['document'].dataType.simpleString()}, leaf string, subroot string, root string, proof_sha256 string, folded_root string, verified boolean"
     groups, largest = trees.agg(F.count(F.lit(1)), F.max("n")).first()
     if not groups:
