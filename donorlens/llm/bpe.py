@@ -26,6 +26,8 @@ WORD_END = "</w>"
 NO_PAIR = np.int64(1) << 60
 #: Bytes of text whose distinct words are encoded together; more text repeats more of them.
 SLICE_BYTES = 8 << 20
+#: The same where the ids themselves are returned, which take more memory than the text.
+LIST_SLICE_BYTES = 3 << 20
 #: Distinct words merged side by side.
 BLOCK = 1 << 15
 
@@ -152,24 +154,47 @@ class Vocabulary:
 
 def encoded(docs: DataFrame, text: str = "text", vocabulary: str | None = None, ids: str = "token_ids") -> DataFrame:
     """``docs`` with one more column, the token ids of ``text``; a null or empty text has none."""
-    return _coded(docs, text, vocabulary, [(ids, pa.list_(pa.int32()), "array<int>")], _id_lists)
+    return _coded(docs, text, vocabulary, [(ids, "array<int>")], _id_lists, LIST_SLICE_BYTES)
 
 
 def encoding_digests(docs: DataFrame, text: str = "text", vocabulary: str | None = None) -> DataFrame:
     """``docs`` without ``text`` and with the number of its tokens and the digests of the ids and of the decoded text."""
-    columns = [("n_tokens", pa.int64(), "bigint"), ("ids_sha256", pa.string(), "string"), ("decoded_sha256", pa.string(), "string")]
-    return _coded(docs, text, vocabulary, columns, _digests, drop=[text])
+    columns = [("n_tokens", "bigint"), ("ids_sha256", "string"), ("decoded_sha256", "string")]
+    return _coded(docs, text, vocabulary, columns, _digests, SLICE_BYTES, drop=[text])
 
 
-def _id_lists(vocabulary: Vocabulary, words: list[np.ndarray], which: np.ndarray, first: np.ndarray) -> list:
-    none = np.zeros(0, int)
-    return [[np.concatenate([none, *(words[k] for k in which[a:b].tolist())]).astype(np.int32) for a, b in zip(first[:-1], first[1:])]]
+class Coded:
+    """The ids of distinct words, one after another, with the number of ids of each word."""
 
+    def __init__(self) -> None:
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
-def _digests(vocabulary: Vocabulary, words: list[np.ndarray], which: np.ndarray, first: np.ndarray) -> list:
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    numbers, texts = np.empty(len(words), object), np.empty(len(words), object)
-    for k, ids in enumerate(words):
+    def add(self, words: list[np.ndarray]) -> None:
+        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, words), np.int64, len(words))])
+        self.ids = np.concatenate([self.ids, *words], dtype=np.int32, casting="unsafe")
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+    def of(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The ids of a sequence of words, given where those of each distinct word start."""
+        size = self.sizes[words]
+        return self.ids[np.repeat(starts[words] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+
+
+def _id_lists(vocabulary: Vocabulary, words: Coded, which: np.ndarray, first: np.ndarray) -> list:
+    starts = words.starts
+    lists = [words.of(which[a:b], starts) for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+    ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+    return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *lists])))]
+
+
+def _digests(vocabulary: Vocabulary, words: Coded, which: np.ndarray, first: np.ndarray) -> list:
+    sizes = words.sizes
+    numbers, texts = np.empty(len(sizes), object), np.empty(len(sizes), object)
+    for k, (start, size) in enumerate(zip(words.starts.tolist(), sizes.tolist())):
+        ids = words.ids[start : start + size]
         numbers[k], texts[k] = " ".join(map(str, ids.tolist())), vocabulary.decode(ids)
     counts, id_digests, text_digests = [], [], []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
@@ -178,27 +203,28 @@ def _digests(vocabulary: Vocabulary, words: list[np.ndarray], which: np.ndarray,
         counts.append(int(sizes[own].sum()))
         id_digests.append(sha256(" ".join(numbers[own].tolist()).encode()).hexdigest())
         text_digests.append(sha256(" ".join(texts[own].tolist()).encode()).hexdigest())
-    return [counts, id_digests, text_digests]
+    return [pa.array(counts, pa.int64()), pa.array(id_digests, pa.string()), pa.array(text_digests, pa.string())]
 
 
-def _coded(docs: DataFrame, text: str, vocabulary: str | None, columns: list[tuple], finish, drop: list[str] = ()) -> DataFrame:
+def _coded(docs: DataFrame, text: str, vocabulary: str | None, columns: list[tuple], finish, slice_bytes: int, drop: list[str] = ()) -> DataFrame:
     """Encode the distinct words of each slice of rows once and let ``finish`` make the new columns of them."""
     path = vocabulary or _default_vocabulary()
     kept = [c for c in docs.columns if c not in drop and c not in [name for name, *_ in columns]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Vocabulary(path)
-        for batch in slices(batches, text, SLICE_BYTES):
+        for batch in slices(batches, text, slice_bytes):
             data, offsets = text_bytes(batch.column(text))
             words = tokenize(data, offsets, BY_SPACE)
             _, example, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             raw = data.tobytes()
-            coded: list[np.ndarray] = []
+            coded = Coded()
             for low in range(0, len(example), BLOCK):
                 own = example[low : low + BLOCK]
-                coded += table.encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[own].tolist(), words.ends[own].tolist())])
+                coded.add(table.encode([raw[a:b].decode("utf-8", "replace") for a, b in zip(words.starts[own].tolist(), words.ends[own].tolist())]))
+            del raw
             new = finish(table, coded, which, words.first)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *(pa.array(v, kind) for v, (_, kind, _) in zip(new, columns))], [*kept, *(name for name, *_ in columns)])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *new], [*kept, *(name for name, _ in columns)])
 
-    schema = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept] + [f"`{name}` {ddl}" for name, _, ddl in columns]
+    schema = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept] + [f"`{name}` {ddl}" for name, ddl in columns]
     return mapped(docs, run, ", ".join(schema))
