@@ -16,7 +16,9 @@ from donorlens.functions.clean import (
     parse_int,
     postal_area,
     round_half_up,
+    slashed_date,
     trim_spaces,
+    trim_white,
     utc_date,
     year_part,
 )
@@ -33,7 +35,9 @@ __all__ = [
     "parse_int",
     "postal_area",
     "round_half_up",
+    "slashed_date",
     "trim_spaces",
+    "trim_white",
     "utc_date",
     "year_part",
 ]

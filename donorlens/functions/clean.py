@@ -20,18 +20,18 @@ ColumnOrName = Column | str
 
 # An ISO date at the start of the text: 'YYYY', 'YYYY-M[M]' or
 # 'YYYY-M[M]-D[D]', optionally followed by a space or 'T' and anything.
-ISO_DATE_PATTERN = r"(?s)^(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[ T].*)?$"
+ISO_DATE_PATTERN = r"(?s)^(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)(?:[ T].*)?\z"
 
 # Characters other than ASCII letters, digits, underscore and white space.
 NON_WORD_PATTERN = r"[^A-Za-z0-9_ \t\n\x0B\f\r]"
 
 # Amount shapes, tested in this order; the first match names the shape.
 AMOUNT_SHAPES: tuple[tuple[str, str], ...] = (
-    ("plain", r"^-?\d+(\.\d{1,2})?$"),
-    ("padded", r"^\s*-?\d+(\.\d{1,2})?\s*$"),
-    ("sub_cent", r"^\s*-?\d+\.\d{3,}\s*$"),
-    ("thousands", r"^-?\d{1,3}(,\d{3})+(\.\d+)?$"),
-    ("currency", r"^-?\$(-?\d+(\.\d{1,2})?|-?\d{1,3}(,\d{3})+(\.\d+)?)$"),
+    ("plain", r"^-?\d+(\.\d{1,2})?\z"),
+    ("padded", r"^\s*-?\d+(\.\d{1,2})?\s*\z"),
+    ("sub_cent", r"^\s*-?\d+\.\d{3,}\s*\z"),
+    ("thousands", r"^-?\d{1,3}(,\d{3})+(\.\d+)?\z"),
+    ("currency", r"^\$(-?\d+(\.\d{1,2})?|-?\d{1,3}(,\d{3})+(\.\d+)?)\z"),
 )
 
 
@@ -50,6 +50,19 @@ def iso_date(c: ColumnOrName) -> Column:
     return F.regexp_extract(_col(c), ISO_DATE_PATTERN, 1).try_cast("date")
 
 
+def slashed_date(c: ColumnOrName) -> Column:
+    """Date of a text 'YYYY/MM/DD' or 'DD/MM/YYYY', null for anything else."""
+    c = _col(c)
+    year_first = F.regexp_replace(c, r"^(\d{4})/(\d{2})/(\d{2})\z", "$1-$2-$3")
+    day_first = F.regexp_replace(c, r"^(\d{2})/(\d{2})/(\d{4})\z", "$3-$2-$1")
+    return F.when(year_first != c, year_first).when(day_first != c, day_first).try_cast("date")
+
+
+def trim_white(c: ColumnOrName) -> Column:
+    """Outer white space of any kind removed, no-break spaces included."""
+    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+\z", "")
+
+
 def normalize_code(c: ColumnOrName) -> Column:
     """Province code: lower-case, drop everything but ASCII word characters and
     white space, then trim outer spaces (tabs stay). ' B.C.' gives 'bc'."""

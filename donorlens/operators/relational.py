@@ -44,6 +44,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def most_frequent(df: DataFrame, keys: Sequence[str], value: str, weight: Column | None = None) -> DataFrame:
+    """One row per ``keys`` with the ``value`` that most of its rows have, or
+    that has the largest sum of ``weight``; among equals the smallest one.
+    Nulls do not compete, so keys without any other value are left out."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(
+        F.sum(F.lit(1) if weight is None else weight).alias("_n"))
+    return counts.groupBy(*keys).agg(F.min_by(value, F.struct(-F.col("_n"), value)).alias(value))
+
+
 def rank_within(df: DataFrame, partition: Sequence[str], value: str, alias: str) -> DataFrame:
     """1 + number of rows of the same partition with a strictly larger
     non-null value (SQL ``rank`` by value descending); null for a null value."""

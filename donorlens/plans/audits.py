@@ -241,7 +241,7 @@ FROM (SELECT monetary_amount, CASE
         WHEN regexp_full_match(monetary_amount, '\\s*-?\\d+(\\.\\d{1,2})?\\s*') THEN 'padded'
         WHEN regexp_full_match(monetary_amount, '\\s*-?\\d+\\.\\d{3,}\\s*') THEN 'sub_cent'
         WHEN regexp_full_match(monetary_amount, '-?\\d{1,3}(,\\d{3})+(\\.\\d+)?') THEN 'thousands'
-        WHEN regexp_full_match(monetary_amount, '-?\\$(-?\\d+(\\.\\d{1,2})?|-?\\d{1,3}(,\\d{3})+(\\.\\d+)?)') THEN 'currency'
+        WHEN regexp_full_match(monetary_amount, '\\$(-?\\d+(\\.\\d{1,2})?|-?\\d{1,3}(,\\d{3})+(\\.\\d+)?)') THEN 'currency'
         ELSE 'other' END AS shape
       FROM contribution_rows)
 GROUP BY shape"""

@@ -13,18 +13,19 @@ from donorlens.plans import (
     audits,
     breakdowns,
     checks,
+    elections,
     history,
     modeling,
     models,
     population,
     refresh,
+    repairs,
     reports,
     staging,
 )
 from donorlens.sources.archives import zip_csv_records
-from donorlens.sources.delimited import read_csv, write_csv
+from donorlens.sources.delimited import read_csv, write_csv, write_staged_tsv
 from donorlens.sources.tables import fresh_table, replace_table, shared_dir
-from donorlens.sources.tables import table as catalog_table
 from donorlens.streaming import feeds
 
 
@@ -68,7 +69,7 @@ def annual_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly estimates reduced to the population table (latest estimate per year and code, ties kept), stored as table ``population``."""
-    return replace_table(population_table(spark, data_dir), "population", POPULATION_SCHEMA)
+    return history.store_population(models.latest_estimates(models.population_records(population_rows(spark, data_dir))))
 
 
 def party_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +184,9 @@ amount_outliers = _on_records(breakdowns.amount_outliers)
 approx_distinct_recipients_by_year = _on_records(breakdowns.approx_distinct_recipients_by_year)
 approx_postal_codes_per_district = _on_records(breakdowns.approx_postal_codes_per_district)
 heavy_recipients = _on_raw(breakdowns.heavy_recipients)
+election_run_up = _on_records(elections.election_run_up)
+interprovincial_flows = _on_records(elections.interprovincial_flows)
+repaired_contributions = _on_raw(repairs.repaired_contributions)
 
 quarterly_population_series = _on_population_rows(population.quarterly_population_series)
 population_growth = _on_population(population.population_growth)
@@ -257,8 +261,10 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     back by header name: a round trip of the CSV rules (quotes doubled,
     padding kept; an empty field, quoted or not, reads as null)."""
     folder = shared_dir(spark, "csv_scan")
-    write_csv(contribution_rows(spark, data_dir).select(*RAW_CONTRIBUTION_FIELDS), folder)
-    return read_csv(spark, folder, list(RAW_CONTRIBUTION_FIELDS))
+    rows = contribution_rows(spark, data_dir).select(*RAW_CONTRIBUTION_FIELDS)
+    write_csv(rows, folder)
+    breaks = not rows.where(F.concat_ws("", *RAW_CONTRIBUTION_FIELDS).rlike(r"[\r\n]")).isEmpty()
+    return read_csv(spark, folder, list(RAW_CONTRIBUTION_FIELDS), multiLine=breaks)
 
 
 def contribution_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,10 +302,31 @@ def full_refresh(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return refresh.check_rows_frame(spark, rows)
 
 
-def staged_tsv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def analyst_report_refresh(spark: SparkSession, data_dir: str, as_of="2019-11-20") -> DataFrame:
+    """Rebuild both tables from the archives, then answer the analysts' four questions from them."""
+    return refresh.analyst_report_refresh(source_archives(spark, data_dir), as_of)
+
+
+def archive_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each contribution archive brings to the refresh."""
+    return refresh.archive_load_log(source_archives(spark, data_dir))
+
+
+def staged_tsv_export(spark: SparkSession, data_dir: str, single_file: bool = False) -> DataFrame:
     """Stage the contributions table as headerless TSV and read it back."""
     folder = shared_dir(spark, "staged_tsv_export")
-    return staging.staged_tsv_export(contributions_table(spark, data_dir), folder)
+    return staging.staged_tsv_export(contributions_table(spark, data_dir), folder, single_file)
+
+
+def warehouse_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop and recreate both tables, load them from staged text files and report what their columns hold."""
+    tables = {"contributions": (contributions_table(spark, data_dir), CONTRIBUTIONS_SCHEMA),
+              "population": (population_table(spark, data_dir), POPULATION_SCHEMA)}
+    staged = {}
+    for name, (rows, schema) in tables.items():
+        staged[name] = shared_dir(spark, "warehouse_reload", name), schema
+        write_staged_tsv(rows, staged[name][0])
+    return staging.warehouse_reload(spark, staged)
 
 
 def table_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -341,6 +368,15 @@ def stream_annual_contributions(spark: SparkSession, data_dir: str, checkpoint:
     return fresh_table(spark, "contributions")
 
 
+def stream_first_publications(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Each record once, with the time it was first published, from the
+    records read as a stream. With the ``folder`` of an earlier call, only
+    records that have arrived since are read; the result has all so far."""
+    folder = folder or shared_dir(spark, "first_publications")
+    feeds.stream_first_publications(_feed(spark, data_dir), f"{folder}/checkpoint", f"{folder}/records")
+    return spark.read.parquet(f"{folder}/records").drop("batch")
+
+
 def weekly_export_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-export volume and money, maintained from the record stream."""
     feed = _feed(spark, data_dir)
@@ -367,6 +403,11 @@ CHANGES_BEFORE = "2015-01-01T00:00:00Z"
 CHANGES_AFTER = "2016-01-01T00:00:00Z"
 
 
+def contributions_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every annual total with the period of export days during which it stood."""
+    return history.contributions_history(contribution_rows(spark, data_dir))
+
+
 def contributions_as_of(spark: SparkSession, data_dir: str, cutoff: str = AS_OF_CUTOFF) -> DataFrame:
     """The contributions table as it stood at ``cutoff`` (default: the start of 2016)."""
     return history.contributions_as_of(contribution_rows(spark, data_dir), cutoff)
@@ -384,20 +425,9 @@ def weekly_upsert_contributions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the estimates into an emptied table ``population`` one decade
-    of reference dates at a time, latest decade first, then rerun the first
-    decade's batch (skipped, as it is recorded)."""
+    """Merge the estimates into table ``population`` one decade of reference
+    dates at a time, latest decade first, skipping those it has already."""
     raw = population_rows(spark, data_dir)
-    replace_table(spark.createDataFrame([], POPULATION_SCHEMA), "population")
-    replace_table(spark.createDataFrame([], "year int, province_code string, month string, population int"),
-                  "population_latest_months")
-    replace_table(spark.createDataFrame([], history.POPULATION_LEDGER_SCHEMA), "population_applied_batches")
     decade = F.substring("ref_date", 1, 3)
     decades = sorted((r[0] for r in raw.select(decade).distinct().collect()), reverse=True)
-    out = None
-    for d in decades:
-        out = history.population_upsert(raw.where(decade == d), batch_id=f"{d}0s")
-    # Rerunning a recorded batch changes nothing.
-    if decades:
-        out = history.population_upsert(raw.where(decade == decades[0]), batch_id=f"{decades[0]}0s")
-    return out if out is not None else catalog_table(spark, "population")
+    return history.apply_population_batches(raw, {f"{d}0s": decade == d for d in decades}, source=data_dir)

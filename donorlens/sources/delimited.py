@@ -27,8 +27,10 @@ STAGING_OPTIONS = {
 def read_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str] | None = None,
              **options) -> DataFrame:
     """Header CSV files as nullable string columns, with doubled quotes as
-    the escape; select ``columns`` by header name when given."""
-    opts = {"header": "true", "escape": '"', "multiLine": "true",
+    the escape; select ``columns`` by header name when given. Large files are
+    split between tasks; pass ``multiLine=True`` where fields hold line
+    breaks, which makes each file one task."""
+    opts = {"header": "true", "escape": '"',
             "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", **options}
     df = spark.read.options(**opts).csv(list(paths) if not isinstance(paths, str) else paths)
     return df.select(*columns) if columns else df
@@ -70,9 +72,12 @@ def _on_text(df: DataFrame, change) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def write_staged_tsv(df: DataFrame, folder: str) -> None:
+def write_staged_tsv(df: DataFrame, folder: str, single_file_by: Sequence[str] | None = None) -> None:
     """Replace ``folder`` with headerless tab-separated files of ``df`` in
-    column order, one file per partition."""
+    column order, one file per partition. With ``single_file_by`` one file
+    holds all rows, ordered by those columns, nulls first."""
+    if single_file_by:
+        df = df.repartition(1).sortWithinPartitions(*single_file_by)
     _on_text(df, _escaped).write.mode("overwrite").options(**STAGING_OPTIONS).csv(folder)
 
 

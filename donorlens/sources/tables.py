@@ -150,6 +150,22 @@ def replace_table(df: DataFrame, name: str, schema: T.StructType | None = None,
     return spark.table(name)
 
 
+def rebuild_table(df: DataFrame, name: str, schema: T.StructType) -> DataFrame:
+    """Drop ``name`` if present, create it with the types of ``schema`` and
+    the rows of ``df``, and return it. The rows are written first, so a
+    failure leaves the old table as it was."""
+    spark = df.sparkSession
+    version = _new_version(spark, qualified(spark, name))
+    df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.parquet(version)
+    recreate_table(spark, name, schema, folder=version)
+    return fresh_table(spark, name)
+
+
+def version(spark: SparkSession, name: str) -> str:
+    """The folder that holds the present rows of ``name``."""
+    return _details(spark, name)[0]
+
+
 def _details(spark: SparkSession, name: str) -> tuple[str, str]:
     name = qualified(spark, name)
     location = next(r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r[0] == "Location")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from donorlens.domain import RAW_CONTRIBUTION_FIELDS
 from donorlens.functions import utc_date
 from donorlens.plans.models import annual_contributions, contribution_records
 from donorlens.sources.tables import materialize, replace_table, table as catalog_table, table_exists
@@ -127,3 +128,31 @@ def stream_future_year_alerts(feed: DataFrame, checkpoint: str, table: str = "fu
     query = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())
     return _run(query, wait)
+
+
+def first_publications(feed: DataFrame) -> DataFrame:
+    """The records of a stream that it has not brought before, with the
+    time they were first published.
+
+    Records are the same if all fields but ``published_at`` are equal, null
+    equalling null. The state holds each record with its first publication
+    and with the start time of the batch that brought it, which a restarted
+    batch keeps. So a batch passes on just the records that it brought first,
+    however many years later a repeat arrives."""
+    arrived = feed.withColumn("_batch", F.current_timestamp())
+    known = arrived.groupBy(*RAW_CONTRIBUTION_FIELDS).agg(
+        F.min("published_at").alias("first_published"), F.min("_batch").alias("_batch"))
+    return known.where(F.col("_batch") == F.current_timestamp()).drop("_batch")
+
+
+def stream_first_publications(feed: DataFrame, checkpoint: str, folder: str, wait: bool = True,
+                              trigger: dict | None = None) -> StreamingQuery:
+    """Write each record of the feed once, as it is first published, under
+    ``folder``. Every batch has a part of its own there, which it writes anew
+    when it is repeated after a failure."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+
+    query = (first_publications(feed).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+             .foreachBatch(publish).trigger(**(trigger or {"availableNow": True})).start())
+    return _run(query, wait)

@@ -55,6 +55,17 @@ def raw_contributions(spark, cases=CONTRIBUTION_CASES, published=None):
     return spark.createDataFrame(rows, RAW_SCHEMA)
 
 
+def raw_records(spark, *records):
+    """Raw rows from dicts; fields that are not given are null, ``published`` is a UTC day or time."""
+    import datetime as dt
+    rows = []
+    for number, record in enumerate(records):
+        published = dt.datetime.fromisoformat(record.get("published", "2017-01-04"))
+        given = {"recipient_id": str(number), **record}
+        rows.append(tuple(given.get(c) for c in RAW_CONTRIBUTION_FIELDS) + (published,))
+    return spark.createDataFrame(rows, RAW_SCHEMA)
+
+
 def raw_population(spark, cases=POPULATION_CASES):
     return spark.createDataFrame(cases, POP_SCHEMA)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from donorlens.plans import history, jobs, models
 from donorlens.sources.tables import fresh_table, replace_table
+from rows import raw_population, raw_records
 
 CUT_A = "2012-01-01T00:00:00Z"
 CUT_B = "2016-01-01T00:00:00Z"
@@ -39,6 +40,40 @@ def test_change_report_against_two_snapshots(spark, sf_dir):
     assert got == want and len(got) > 0
 
 
+def test_history_periods_of_a_small_feed(spark):
+    # Made-up records of two groups over four export days.
+    def record(day, party, amount, district="Halton"):
+        return {"published": day, "contribution_received_date": "2016-05-01", "contributor_province": "ON",
+                "electoral_district": district, "political_party_of_recipient": party, "monetary_amount": amount}
+
+    raw = raw_records(
+        spark, record("2016-06-01", "A", "n/a"), record("2016-06-08", "A", "10"), record("2016-06-08T23:59:59", "A", "5"),
+        record("2016-06-15", "A", "-5"), record("2016-06-15", "A", "5"), record("2016-06-22", "A", "-5"),
+        record("2016-06-29", "A", "5"), record("2016-06-15", None, "7", None))
+    got = sorted((tuple(map(str, r[1:])) for r in history.contributions_history(raw).collect()))
+    assert got == [
+        ("on", "Halton", "A", "2016-06-01", "2016-06-08", "None"),
+        ("on", "Halton", "A", "2016-06-08", "2016-06-22", "15.00"),
+        ("on", "Halton", "A", "2016-06-22", "2016-06-29", "10.00"),
+        ("on", "Halton", "A", "2016-06-29", "None", "15.00"),
+        ("on", "None", "None", "2016-06-15", "None", "7.00"),
+    ]
+
+
+def test_history_gives_the_table_of_any_day_without_gaps(spark, odd_dir):
+    raw = jobs.contribution_rows(spark, odd_dir)
+    periods = history.contributions_history(raw).cache()
+    for day in ("2004-02-04", "2011-07-15", "2015-12-31", "2030-01-01"):
+        want = history.contributions_as_of(raw, f"{day}T23:59:59.999999Z")
+        assert _sorted(history.history_on(periods, day)) == _sorted(want)
+    groups = {}
+    for *key, start, end, amount in sorted(periods.collect(), key=str):
+        groups.setdefault(tuple(key), []).append((start, end, amount))
+    for runs in groups.values():
+        runs.sort()
+        assert runs[-1][1] is None and all(a[1] == b[0] and a[2] != b[2] for a, b in zip(runs, runs[1:]))
+
+
 def test_weekly_upsert_is_idempotent_and_complete(spark, sf_dir):
     raw = jobs.contribution_rows(spark, sf_dir)
     table, ledger = "upsert_test", "upsert_test_ledger"
@@ -115,3 +150,21 @@ def test_upserts_over_tables_that_another_job_built(spark, sf_dir):
     replace_table(people, "built_population")
     history.population_upsert(estimates.where("ref_date >= '2019'"), "built_population")
     assert _sorted(fresh_table(spark, "built_population")) == _sorted(people)
+
+
+def test_earlier_estimates_do_not_replace_those_of_a_built_table(spark):
+    cases = [("2016-10", "Ontario", "latest", "100"), ("2016-07", "Yukon", "latest", "5")]
+    built = models.latest_estimates(models.population_records(raw_population(spark, cases)))
+    history.store_population(built, "built_with_months")
+    late = [("2016-01", "Ontario", "earlier", "7"), ("2016-10", "Ontario", "tie", "101"), ("2016-10", "Yukon", "later", "6")]
+    got = history.population_upsert(raw_population(spark, late), "built_with_months")
+    assert _sorted(got) == [(2016, "on", 100), (2016, "on", 101), (2016, "yt", 6)]
+
+
+def test_population_job_goes_on_from_its_table(spark, sf_dir):
+    want = _sorted(models.annual_population(jobs.population_rows(spark, sf_dir)))
+    jobs.annual_population(spark, sf_dir)
+    assert _sorted(jobs.population_upsert(spark, sf_dir)) == want
+    kept = spark.sql("DESCRIBE TABLE EXTENDED population").where("col_name = 'Location'").first()[1]
+    assert _sorted(jobs.population_upsert(spark, sf_dir)) == want
+    assert spark.sql("DESCRIBE TABLE EXTENDED population").where("col_name = 'Location'").first()[1] == kept

@@ -112,3 +112,45 @@ def test_temporary_view_never_stands_in_for_the_table(spark):
     back = replace_table(df.limit(3), "shadowed_test")
     assert back.count() == 3 and back.columns == df.columns
     spark.catalog.dropTempView("shadowed_test")
+
+
+def test_a_bad_field_leaves_a_table_that_was_to_be_recreated(spark, scratch_dir):
+    df = spark.createDataFrame(NASTY, CONTRIBUTIONS_SCHEMA)
+    replace_table(df, "recreate_kept")
+    bad = os.path.join(scratch_dir, "bad")
+    os.makedirs(bad)
+    with open(os.path.join(bad, "part-00000.csv"), "w") as file:
+        file.write("not-a-year\ton\tX\tY\t1.00\n")
+    with pytest.raises(Exception):
+        staging.table_reload(spark, bad, "recreate_kept", recreate=True)
+    with pytest.raises(Exception):
+        good = os.path.join(scratch_dir, "good")
+        write_staged_tsv(df.limit(1), good)
+        staging.warehouse_reload(spark, {"recreate_kept": (good, CONTRIBUTIONS_SCHEMA), "other": (bad, CONTRIBUTIONS_SCHEMA)})
+    assert _sorted(spark.table("recreate_kept").collect()) == _sorted(NASTY)
+
+
+def test_a_single_file_has_all_rows_in_export_order(spark, scratch_dir):
+    df = spark.createDataFrame(NASTY, CONTRIBUTIONS_SCHEMA).repartition(4)
+    folder = os.path.join(scratch_dir, "single")
+    back = staging.staged_tsv_export(df, folder, single_file=True)
+    assert _sorted(back.collect()) == _sorted(NASTY)
+    files = [name for name in os.listdir(folder) if name.startswith("part-")]
+    assert len(files) == 1
+    with open(os.path.join(folder, files[0])) as file:
+        assert [line.split("\t")[0] for line in file] == ["\\N", "2015", "2015", "2016", "2016"]
+
+
+def test_warehouse_reload_reports_every_column(spark, scratch_dir):
+    replace_table(spark.range(3).toDF("another_column"), "reloaded")
+    folder = os.path.join(scratch_dir, "reload")
+    write_staged_tsv(spark.createDataFrame(NASTY + NASTY[:1], CONTRIBUTIONS_SCHEMA), folder)
+    for _ in range(2):
+        got = staging.warehouse_reload(spark, {"reloaded": (folder, CONTRIBUTIONS_SCHEMA)})
+        assert [tuple(r) for r in got.orderBy("position").collect()] == [
+            ("reloaded", 1, "year", "int", 6, 1, 2),
+            ("reloaded", 2, "contributor_province_code", "string", 6, 2, 4),
+            ("reloaded", 3, "electoral_district", "string", 6, 1, 4),
+            ("reloaded", 4, "recipient_party", "string", 6, 0, 5),
+            ("reloaded", 5, "monetary_amount", "decimal(28,2)", 6, 1, 4)]
+        assert _sorted(spark.table("reloaded").collect()) == _sorted(NASTY + NASTY[:1])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from donorlens.plans import jobs, models
 from donorlens.streaming import feeds
+from rows import raw_records
 
 
 def _sorted(df):
@@ -73,3 +74,41 @@ def test_annual_job_goes_on_from_its_checkpoint(spark, sf_dir, scratch_dir):
         done = [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()]
         assert len(done) >= batches
     assert sorted(map(str, got.collect())) == sorted(map(str, jobs.contributions_table(spark, sf_dir).collect()))
+
+
+def test_first_publications_survive_restarts_and_any_split(spark, scratch_dir):
+    # Made-up records: repeats in the same export, a week later and eight years later; null is not the empty text.
+    def record(day, amount, party=None):
+        return {"recipient_id": "1", "published": day, "monetary_amount": amount, "political_party_of_recipient": party}
+
+    weeks = [
+        [record("2008-01-02T06:00:00", "5"), record("2008-01-02T07:00:00", "5"), record("2008-01-02T06:00:00", "5", "")],
+        [record("2008-01-09", "5"), record("2008-01-09", "5 ")],
+        [record("2016-03-02", "5"), record("2016-03-02", "6"), record("2016-03-02", "5 ")],
+    ]
+    want = [("5", "None", "2008-01-02 06:00:00"), ("5", "", "2008-01-02 06:00:00"),
+            ("5 ", "None", "2008-01-09 00:00:00"), ("6", "None", "2016-03-02 00:00:00")]
+    for name, split in (("weekly", [[0], [1], [2]]), ("late", [[0], [1, 2]]), ("once", [[0, 1, 2]])):
+        folder = os.path.join(scratch_dir, name)
+        for new in split:
+            # Each call starts a query anew from the checkpoint of the one before.
+            raw_records(spark, *(r for k in new for r in weeks[k])).coalesce(1).write.mode("append").parquet(f"{folder}/contribution_rows.parquet")
+            got = jobs.stream_first_publications(spark, folder, f"{folder}/out")
+        found = got.select("monetary_amount", "political_party_of_recipient", "first_published").collect()
+        assert sorted(tuple(map(str, r)) for r in found) == sorted(want)
+
+
+def test_a_repeated_batch_brings_no_record_twice(spark, sf_dir, scratch_dir):
+    raw = _split_feed(spark, sf_dir, os.path.join(scratch_dir, "feed3"))
+    feed = feeds.read_feed(spark, os.path.join(scratch_dir, "feed3", "export-*"), raw.schema, files_per_batch=1)
+    checkpoint, out = os.path.join(scratch_dir, "c3"), os.path.join(scratch_dir, "out3")
+    feeds.stream_first_publications(feed, checkpoint, out)
+    # As after a stop between writing the last batch and noting that it is done.
+    last = max((n for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()), key=int)
+    os.remove(f"{checkpoint}/commits/{last}")
+    if os.path.exists(f"{checkpoint}/commits/.{last}.crc"):
+        os.remove(f"{checkpoint}/commits/.{last}.crc")
+    feeds.stream_first_publications(feed, checkpoint, out)
+    fields = [c for c in raw.columns if c != "published_at"]
+    want = raw.groupBy(*fields).agg(F.min("published_at"))
+    assert _sorted(spark.read.parquet(out).drop("batch")) == _sorted(want)
