@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from donorlens.llm.clusters import components
-from donorlens.llm.rows import mapped, numbered
+from donorlens.llm.rows import mapped, numbered, picked
 from donorlens.llm.words import CHUNK, _DOWN, _STEP, _UP, _powers, mix, slices
 from donorlens.sources.tables import last_result_kept, materialize
 
@@ -165,7 +165,8 @@ def without_repeated_lines(docs: DataFrame, text: str = "text", common: int = CO
     """``docs`` without repeated lines in ``text``. All rows stay; one that had nothing else has an empty text."""
     with last_result_kept():
         gone = materialize(line_verdicts(docs, text, common).where("repeated").groupBy("row").agg(F.collect_set("number").alias("gone")), "repeated")
-    packed = numbered(docs).join(gone, "row", "left")
-    lines = F.filter(F.split(F.col(f"document.{text}"), "\n"), lambda _, k: ~F.array_contains("gone", k))
-    shorter = F.when(F.col("gone").isNull(), F.col(f"document.{text}")).otherwise(F.array_join(lines, "\n"))
-    return packed.select(*(shorter.alias(c) if c == text else F.col(f"document.`{c}`") for c in docs.columns))
+    # Texts that stay as they are do not meet the line numbers, and so are not shuffled.
+    whole = picked(numbered(docs), gone.select("row"), inside=False).select("document.*")
+    cut = picked(numbered(docs), gone.select("row")).join(gone, "row")
+    lines = F.filter(F.split(F.col(f"document.`{text}`"), "\n"), lambda _, k: ~F.array_contains("gone", k))
+    return whole.unionByName(cut.select(*(F.array_join(lines, "\n").alias(c) if c == text else F.col(f"document.`{c}`") for c in docs.columns)))
