@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from donorlens.domain import CONTRIBUTIONS_ORDER, RAW_CONTRIBUTION_FIELDS
 from donorlens.operators.quality import (
@@ -17,6 +19,8 @@ from donorlens.operators.quality import (
 from donorlens.plans.models import CONTRIBUTION_RECORDS_SQL, CONTRIBUTIONS_SQL, POPULATION_SQL, with_sql
 from donorlens.plans.reports import as_of_year
 
+log = logging.getLogger(__name__)
+
 
 def warehouse_checks(contributions: DataFrame, population: DataFrame,
                      as_of: dt.date | str | None = None) -> DataFrame:
@@ -56,6 +60,27 @@ def contributions_preview(contributions: DataFrame, n: int = 5) -> DataFrame:
     return preview(contributions, CONTRIBUTIONS_ORDER, n)
 
 
+# A number without exponent, outer white space allowed.
+PLAIN_NUMBER = r"^\s*[+-]?\d+(\.\d+)?\s*\z"
+
+
+def population_inspection(raw: DataFrame, population: DataFrame) -> DataFrame:
+    """Statistics of every column of the raw estimates and of the population
+    table made from them. Logs the table's columns and its first five rows."""
+    log.info("population has columns %s", ", ".join(f"{name} {kind}" for name, kind in population.dtypes))
+    for row in preview(population, ("year", "province_code")).drop("rank").collect():
+        log.info("population row %s", tuple(row))
+    numeric = ["year", "population"]
+    typed = profile_columns(population.select(*numeric)).withColumn("numeric_count", F.col("value_count"))
+    stages = {"raw": profile_text_columns(raw, raw.columns, PLAIN_NUMBER),
+              "table": profile_text_columns(population, ["province_code"], PLAIN_NUMBER)}
+    out = typed.withColumn("stage", F.lit("table"))
+    for stage, profile in stages.items():
+        profile = profile.withColumnsRenamed({"numeric_mean": "mean", "numeric_stddev": "stddev"})
+        out = out.unionByName(profile.withColumn("stage", F.lit(stage)))
+    return out.select("stage", "column_name", "value_count", "numeric_count", "mean", "stddev", "min_value", "max_value")
+
+
 CHECK_HAS_ROWS_SQL = with_sql(CONTRIBUTION_RECORDS_SQL, CONTRIBUTIONS_SQL, POPULATION_SQL, query="""
 SELECT 'contributions' AS table_name, count(*) AS row_count FROM contributions
 UNION ALL SELECT 'population', count(*) FROM population""")
@@ -95,3 +120,18 @@ FROM contributions
 ORDER BY year NULLS FIRST, electoral_district NULLS FIRST, recipient_party NULLS FIRST,
          contributor_province_code NULLS FIRST
 LIMIT 5""")
+
+
+def _inspection_sql(stage: str, table: str, c: str, typed: bool = False) -> str:
+    num = f"CAST({c} AS DOUBLE)" if typed else (
+        f"CASE WHEN regexp_full_match({c}, '\\s*[+-]?\\d+(\\.\\d+)?\\s*') THEN try_cast({c} AS DOUBLE) END")
+    return (f"SELECT '{stage}' AS stage, '{c}' AS column_name, count({c}) AS value_count, count({num}) AS numeric_count, "
+            f"avg({num}) AS mean, stddev_samp({num}) AS stddev, CAST(min({c}) AS VARCHAR) AS min_value, "
+            f"CAST(max({c}) AS VARCHAR) AS max_value FROM {table}")
+
+
+POPULATION_COLUMNS = ("ref_date", "geo", "dguid", "uom", "uom_id", "scalar_factor", "scalar_id", "vector", "coordinate",
+                      "value", "status", "symbol", "terminated", "decimals")
+POPULATION_INSPECTION_SQL = with_sql(POPULATION_SQL, query="\nUNION ALL\n".join(
+    [_inspection_sql("raw", "population_rows", c) for c in POPULATION_COLUMNS]
+    + [_inspection_sql("table", "population", c, c != "province_code") for c in ("year", "province_code", "population")]))

@@ -22,6 +22,8 @@ from donorlens.plans import (
     repairs,
     reports,
     staging,
+    trends,
+    warehouse,
 )
 from donorlens.sources.archives import zip_csv_records
 from donorlens.sources.delimited import read_csv, write_csv, write_staged_tsv
@@ -185,6 +187,7 @@ approx_distinct_recipients_by_year = _on_records(breakdowns.approx_distinct_reci
 approx_postal_codes_per_district = _on_records(breakdowns.approx_postal_codes_per_district)
 heavy_recipients = _on_raw(breakdowns.heavy_recipients)
 election_run_up = _on_records(elections.election_run_up)
+annual_total_nowcast = _on_records(trends.annual_total_nowcast)
 interprovincial_flows = _on_records(elections.interprovincial_flows)
 repaired_contributions = _on_raw(repairs.repaired_contributions)
 
@@ -216,6 +219,29 @@ def party_totals_reconciled(spark: SparkSession, data_dir: str) -> DataFrame:
                                           audits.party_label_reconciliation(contribution_rows(spark, data_dir)))
 
 
+def supporter_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the places that start giving to a party keep giving, by the year they started."""
+    return trends.supporter_retention(records(spark, data_dir),
+                                      audits.party_label_reconciliation(contribution_rows(spark, data_dir)))
+
+
+def donation_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tables of recipients, places and daily donations, stored and joined again."""
+    return warehouse.donation_warehouse(records(spark, data_dir),
+                                        audits.party_label_reconciliation(contribution_rows(spark, data_dir)))
+
+
+def public_release(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Both tables as yearly CSV files with a manifest of sizes and checksums."""
+    return warehouse.public_release({"contributions": contributions_table(spark, data_dir),
+                                     "population": population_table(spark, data_dir)}, folder)
+
+
+def population_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every column of the raw estimates and of the population table."""
+    return checks.population_inspection(population_rows(spark, data_dir), population_table(spark, data_dir))
+
+
 raw_contributions_profile = _on_raw(checks.raw_contributions_profile)
 contributions_profile = _on_contributions(checks.contributions_profile)
 contributions_preview = _on_contributions(checks.contributions_preview)
@@ -425,9 +451,8 @@ def weekly_upsert_contributions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the estimates into table ``population`` one decade of reference
-    dates at a time, latest decade first, skipping those it has already."""
+    """Merge the decades of estimates that table ``population`` does not have yet into it."""
     raw = population_rows(spark, data_dir)
     decade = F.substring("ref_date", 1, 3)
-    decades = sorted((r[0] for r in raw.select(decade).distinct().collect()), reverse=True)
+    decades = [r[0] for r in raw.select(decade).distinct().collect()]
     return history.apply_population_batches(raw, {f"{d}0s": decade == d for d in decades}, source=data_dir)
