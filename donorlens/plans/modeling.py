@@ -7,8 +7,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from donorlens.domain import KNOWN_CODES
@@ -64,60 +64,61 @@ def _unique_labels(labels: list[str]) -> list[str]:
     return out
 
 
-def _party_grid(c: DataFrame, value: F.Column) -> tuple[DataFrame, list[str]]:
-    """District-by-party pivot keyed by a party index, so party names that
-    differ only in case stay apart; returns the grid and the party labels
-    in column order. Parties are a small dimension: the grid has one column
-    per party."""
-    party = F.coalesce(F.col("recipient_party"), F.lit("(no party)"))
-    c = c.withColumn("_party", party)
-    index = c.select("_party").distinct().withColumn(
-        "_pi", F.dense_rank().over(Window.orderBy("_party")) - 1)
-    labels = [r["_party"] for r in index.orderBy("_pi").collect()]
-    grid = c.join(F.broadcast(index), "_party").groupBy("electoral_district").pivot(
-        "_pi", list(range(len(labels)))).agg(value)
-    return grid, labels
-
-
-def district_party_shares(contributions: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per district: total and each party's share of it, one column
-    ``share_i`` per party i."""
+# Places of the sparse vectors that party shares are spread over by hash.
+SHARE_PLACES = 1 << 14
+
+
+def _party() -> Column:
+    return F.coalesce("recipient_party", F.lit("(no party)")).alias("party")
+
+
+def district_party_shares(contributions: DataFrame) -> DataFrame:
+    """Per district and party: the district's total and the party's share of it."""
     c = contributions.where(F.col("electoral_district").isNotNull() & F.col("monetary_amount").isNotNull())
-    grid, parties = _party_grid(c, F.sum("monetary_amount"))
-    cells = [F.coalesce(F.col(f"`{i}`"), F.lit(0)) for i in range(len(parties))]
-    total = sum(cells[1:], cells[0])
-    shares = [F.coalesce(F.try_divide(cells[i].cast("double"), total.cast("double")), F.lit(0.0))
-              .alias(f"share_{i}") for i in range(len(parties))]
-    return grid.select("electoral_district", total.cast("decimal(38,2)").alias("monetary_amount"), *shares), parties
+    cells = c.groupBy("electoral_district", _party()).agg(F.sum("monetary_amount").alias("amount"))
+    total = F.sum("amount").over(Window.partitionBy("electoral_district"))
+    share = F.coalesce(F.try_divide(F.col("amount").cast("double"), total.cast("double")), F.lit(0.0))
+    return cells.select("electoral_district", "party", total.cast("decimal(38,2)").alias("monetary_amount"),
+                        share.alias("share"))
 
 
 def district_clusters(contributions: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Districts grouped by their party mix with k-means on party shares.
-    Returns each district's cluster, total and leading party share."""
-    shares, parties = district_party_shares(contributions)
+    Returns each district's cluster, total and leading party share.
+
+    A district's shares are one sparse vector whose places follow from the
+    parties' names, so the number of parties is not limited."""
+    lead = F.max(F.struct("share", F.col("party"))).alias("lead")
+    place = F.pmod(F.xxhash64("party"), F.lit(SHARE_PLACES)).cast("int")
+    shares = district_party_shares(contributions)
+    places = shares.groupBy("electoral_district", "monetary_amount", place.alias("place")).agg(
+        F.sum("share").alias("share"), lead)
+    districts = places.groupBy("electoral_district", "monetary_amount").agg(
+        F.sort_array(F.collect_list(F.struct("place", "share"))).alias("shares"), F.max("lead").alias("lead"))
+    vector = F.udf(lambda shares: Vectors.sparse(SHARE_PLACES, [(s["place"], s["share"]) for s in shares]), VectorUDT())
     # One row per district: computed once, so k-means iterations reread a
-    # small file instead of re-running the aggregation and pivot.
-    shares = materialize(shares, "district_shares")
-    share_cols = [f"share_{i}" for i in range(len(parties))]
-    features = VectorAssembler(inputCols=share_cols, outputCol="features").transform(shares)
+    # small file instead of re-running the aggregation.
+    features = materialize(districts.withColumn("features", vector("shares")).drop("shares"), "district_shares")
+    if features.isEmpty():
+        return features.selectExpr("electoral_district", "0 cluster", "monetary_amount", "lead.party leading_party", "lead.share leading_share")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
-    scored = model.transform(features)
-    lead_share = F.greatest(*[F.col(c) for c in share_cols]) if len(share_cols) > 1 else F.col(share_cols[0])
-    lead_idx = F.array_position(F.array(*[F.col(c) for c in share_cols]), lead_share) - 1
-    names = F.array(*[F.lit(p) for p in parties])
-    return scored.select(
+    return model.transform(features).select(
         "electoral_district", F.col("cluster").cast("int").alias("cluster"), "monetary_amount",
-        F.element_at(names, (lead_idx + 1).cast("int")).alias("leading_party"),
-        lead_share.alias("leading_share"))
+        F.col("lead.party").alias("leading_party"), F.col("lead.share").alias("leading_share"))
 
 
 def district_party_matrix(contributions: DataFrame, year: int = 2016) -> DataFrame:
     """A district-by-party grid of one year's exact totals, one column per
-    party ('(no party)' for a null party), for spreadsheet export."""
-    c = contributions.where(F.col("year") == year)
-    grid, parties = _party_grid(c, F.sum("monetary_amount").cast("decimal(38,2)"))
-    labels = _unique_labels(parties)
-    return grid.select("electoral_district", *[F.col(f"`{i}`").alias(l) for i, l in enumerate(labels)]) \
+    party ('(no party)' for a null party), for spreadsheet export.
+
+    The parties' names become columns, so they pass through the Spark driver."""
+    c = contributions.where(F.col("year") == year).groupBy("electoral_district", _party()).agg(
+        F.sum("monetary_amount").cast("decimal(38,2)").alias("amount"))
+    parties = sorted(r[0] for r in c.select("party").distinct().collect())
+    # Pivoted by number, as names that differ only in case are one column to Spark.
+    numbers = c.sparkSession.createDataFrame(list(enumerate(parties)), "number int, party string")
+    grid = c.join(numbers, "party").groupBy("electoral_district").pivot("number", list(range(len(parties)))).agg(F.first("amount"))
+    return grid.select("electoral_district", *[F.col(f"`{i}`").alias(l) for i, l in enumerate(_unique_labels(parties))]) \
         .orderBy(F.col("electoral_district").asc_nulls_last())
 
 

@@ -58,3 +58,15 @@ def test_anomaly_scores_follow_their_definition(spark, folder):
     assert bad.count() == 0
     top = scored.orderBy(F.col("score").desc()).first()
     assert top["score"] >= scored.agg(F.avg("score")).first()[0]
+
+
+def test_districts_with_the_same_mix_share_a_cluster(spark):
+    # Made-up totals: three districts give to A alone, two to B and C alike.
+    rows = [(2016, "on", d, p, a) for d, p, a in [
+        ("one", "A", "5"), ("two", "A", "900"), ("three", "A", "70"), ("four", "B", "10"), ("four", "C", "10"), ("five", "B", "3"), ("five", "C", "3")]]
+    table = spark.createDataFrame(rows, "year int, contributor_province_code string, electoral_district string, recipient_party string, monetary_amount string")
+    table = table.withColumn("monetary_amount", F.col("monetary_amount").cast("decimal(28,2)"))
+    got = {r.electoral_district: r for r in modeling.district_clusters(table, k=2).collect()}
+    assert len({got[d].cluster for d in ("one", "two", "three")}) == 1 and got["four"].cluster == got["five"].cluster != got["one"].cluster
+    assert (got["two"].leading_party, got["two"].leading_share, got["two"].monetary_amount) == ("A", 1.0, 900)
+    assert modeling.district_clusters(table.limit(0)).collect() == []
