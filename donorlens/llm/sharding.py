@@ -54,6 +54,14 @@ def save_map(spark: SparkSession, path: str, version: int, shard_of: list[int])
     spark.createDataFrame([*enumerate(shard_of)], "slot int, shard int").coalesce(1).write.parquet(f"{path}/version={version}")
 
 
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The number of the newest map under ``path``, 0 if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [str(found.getPath().getName()) for found in files.listStatus(folder)] if files.exists(folder) else []
+    return max((int(name.removeprefix("version=")) for name in names if name.startswith("version=")), default=0)
+
+
 def load_map(spark: SparkSession, path: str, version: int) -> DataFrame:
     """The slot and shard columns of one version."""
     return spark.read.parquet(f"{path}/version={version}")
@@ -89,10 +97,17 @@ def placed(rows: DataFrame, shard_of: DataFrame) -> DataFrame:
 def sharded(docs: DataFrame, shards: int, map_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """All rows of ``docs`` placed in shards of near equal bytes.
 
-    The first version of the map under ``map_path`` deals the slots out in turn, the second is edited by their bytes."""
+    The newest version of the map under ``map_path`` is edited by the slots' bytes and stored as the next one, so that few
+    slots move when the rows or the number of shards have changed. The first version deals the slots out in turn."""
     spark = docs.sparkSession
     rows = materialize(slotted(docs, key, text), "slots")
-    first = [slot % shards for slot in range(SLOTS)]
-    save_map(spark, map_path, 1, first)
-    save_map(spark, map_path, 2, rebalanced(first, slot_sizes(rows), shards))
-    return placed(rows, load_map(spark, map_path, 2))
+    version = latest_version(spark, map_path)
+    if not version:
+        version = 1
+        save_map(spark, map_path, version, [slot % shards for slot in range(SLOTS)])
+    present = [r.shard for r in load_map(spark, map_path, version).orderBy("slot").collect()]
+    edited = rebalanced(present, slot_sizes(rows), shards)
+    if edited != present:
+        version += 1
+        save_map(spark, map_path, version, edited)
+    return placed(rows, load_map(spark, map_path, version))
