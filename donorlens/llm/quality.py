@@ -23,8 +23,8 @@ MEASURES = "struct<n_words:bigint,word_chars:bigint,n_symbols:bigint,n_dup_lines
 MIN_WORDS, MAX_REPEATED = 50, 50
 #: Interquartile ranges that a measure may lie beyond its language's quartiles, and what byte share is always allowed.
 FENCE, FREE_BYTES = 1.5, 0.1
-#: Texts that a language must have for quartiles; with fewer, only the base rules hold for it.
-LEAST_TEXTS = 20
+#: The band of a language with n texts is wider by this many times its lower quartile / n, as few texts say little.
+DOUBT = 2
 
 
 def _default_model() -> str:
@@ -120,10 +120,10 @@ def judged(table: DataFrame, language: str | None = "lang", name: str = "measure
     n = F.col(f"{name}.n_words")
     table = table.withColumn("base_failed", (n < MIN_WORDS) | (100 * F.col(f"{name}.n_repeat_words") > MAX_REPEATED * n))
     of = F.coalesce(F.col(language).cast("string"), F.lit("")) if language else F.lit("")
-    own = table.where(~F.col("base_failed")).groupBy(of.alias("language")).agg(F.count("*").alias("n"), *_quartiles(name)).where(F.col("n") >= LEAST_TEXTS)
+    own = table.where(~F.col("base_failed")).groupBy(of.alias("language")).agg(F.count("*").alias("n"), *_quartiles(name))
     bands = materialize(own.select(F.struct("*").alias("band")), "bands")
     (low, high), most, even = (F.col("band.chars_per_token")[k] for k in (0, 1)), F.col("band.byte_share")[1], F.col("band.evenness")[0]
-    costly = F.col(f"{name}.chars_per_token") < low - FENCE * (high - low)
+    costly = F.col(f"{name}.chars_per_token") < low - FENCE * (high - low) - DOUBT * low / F.col("band.n")
     outside = (costly & (F.col(f"{name}.evenness") < even)) | (F.col(f"{name}.byte_share") > most + FREE_BYTES)
     judged = table.join(bands, of == F.col("band.language"), "left")
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False))).drop("band")
