@@ -1,12 +1,13 @@
 """Personal data: fixed patterns for certain cases, and a linear-chain conditional random field for the rest.
 
 The field labels words by their shapes and by what stands next to them. It learns from a small labelled
-table; ``labelled`` derives one from the patterns, so that the field also finds what nearly fits them, such
-as a phone number without a country code. Only words with a digit or an at sign can be personal data,
+table of made-up forms, some of which the patterns miss, such as a phone number without a country code, and of
+what ``labelled`` finds in the documents: pattern matches, and numbers that can't be personal data. Only words with a digit or an at sign can be personal data,
 so each unbroken run of them is a sequence of its own, and all sequences of a length are decoded at once."""
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -28,6 +29,19 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TRAINING_ROWS, TRAINING_WORDS = 5000, 12
 SPANS = "array<struct<start:bigint,order:bigint,end:bigint,kind:string,known:boolean>>"
 
+#: How personal data and other numbers are written, by kind: d is any digit, x any letter, c a digit that makes a card number valid.
+FORMS = {
+    "email": ["xxxx@xxxxx.xxx", "xxx.xxxxx@xxxx.xx", "xxxdd@xxxxxx.xxx", "xxxxx@xxx.xxxxx.xx"],
+    "ip": ["1dd.1dd.d.d", "dd.d.1dd.dd", "1dd.1dd.1dd.1dd"],
+    "card": ["dddd dddd dddd dddc", "dddd-dddd-dddd-dddc", "dddddddddddddddc"],
+    "phone": ["ddd-ddd-dddd", "(ddd) ddd-dddd", "ddd.ddd.dddd", "ddd ddd dddd", "1-ddd-ddd-dddd", "(0dd) dddd dddd", "0dd dddd dddd", "+d ddd ddd dddd", "+dd dd dddd dddd"],
+    "": ["@", "@xxxxx", "d", "dd", "ddd", "dddd", "dddddd", "dddddddd", "dddd-dd-dd", "dd/dd/dddd", "dd.dd.dddd", "d.d", "d.dd", "ddd.dd", "d.d.d", "vd.d.d", "dd:dd",
+         "dd:dd:dd", "$dd.dd", "$d,ddd", "d,ddd,ddd", "dd%", "ddd-dd-dddd", "dddd-dddd", "dd-dd", "(dddd)", "[dd]", "#dddd", "xxdd", "dxx", "xx-dddd", "ddd-d-dd-dddddd-d",
+         "dddddddddddddddd", "dddd dddd", "dd dd dd", "ddd ddd", "dddd dddd dddd", "dd ddd dddd dd", "d d d d d", "dddd dd dd dddd"],
+}
+#: Made-up rows of each form.
+ROWS_OF_FORM = 40
+
 _SHAPES = str.maketrans({**{chr(c): "x" for c in [*range(65, 91), *range(97, 123)]}, **{chr(c): "d" for c in range(48, 58)}})
 
 
@@ -188,8 +202,29 @@ def _places(data: np.ndarray, offsets: np.ndarray, words: Tokens, chosen: np.nda
     return text, characters[words.starts[chosen]] - base, characters[words.ends[chosen]] - base
 
 
+def made_up(seed: int = 1) -> Iterator[tuple[list[str], list[int]]]:
+    """Words and labels of rows filled into ``FORMS`` by chance, some with a punctuation mark behind."""
+    pick = random.Random(seed)
+    for label, kind in enumerate(["", *KINDS]):
+        for form in FORMS[kind]:
+            for _ in range(ROWS_OF_FORM):
+                text = "".join(pick.choice("0123456789") if c == "d" else pick.choice("aeionrstl") if c == "x" else c for c in form)
+                if "c" in form:
+                    digits = re.sub(r"[^0-9c]", "", text)
+                    text = text.replace("c", next(d for d in "0123456789" if _passes_luhn(digits.replace("c", d))))
+                words = [w for w in (text + pick.choice(["", "", ".", ","])).split() if _MARKED[list(w.encode())].any()]
+                yield words, [label] * len(words)
+
+
+def _unclear(word: str) -> bool:
+    """Whether a word that no pattern matches may still belong to personal data."""
+    return "@" in word[1:] or sum(c.isdigit() for c in word) >= 3
+
+
 def labelled(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Runs of marked words with a label for each, the kind of the pattern match that it touches or 0."""
+    """Runs of marked words with a label for each, the kind of the pattern match that it touches or 0.
+
+    Runs with an unmatched word that may be personal data in another form are left out, as their label isn't known."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text):
@@ -197,15 +232,16 @@ def labelled(docs: DataFrame, text: str = "text") -> DataFrame:
             owner, first, last = _places(data, offsets, words, chosen)
             labels = [next((kind + 1 for a, kind, b in known[o] if a < y and x < b), 0) for o, x, y in zip(owner.tolist(), first.tolist(), last.tolist())]
             bounds = [(a, a + n) for a, n in zip(starts.tolist(), sizes.tolist())]
+            bounds = [(a, b) for a, b in bounds if not any(label == 0 and _unclear(word) for word, label in zip(strings[a:b], labels[a:b]))]
             yield pa.RecordBatch.from_arrays([pa.array([strings[a:b] for a, b in bounds], pa.list_(pa.string())), pa.array([labels[a:b] for a, b in bounds], pa.list_(pa.int32()))], ["words", "labels"])
 
     return mapped(docs.select(text), run, "words array<string>, labels array<int>")
 
 
 def train(table: DataFrame, rows: int = TRAINING_ROWS) -> Field:
-    """A field that learned from at most ``rows`` different rows of a labelled table, picked by hash; none of no rows."""
+    """A field that learned from made-up rows and at most ``rows`` different ones of a labelled table, picked by hash."""
     sample = table.where(F.size("words") <= 4 * TRAINING_WORDS).distinct().orderBy(F.xxhash64("words"), "words", "labels").limit(rows)
-    return Field().fit([(r.words, r.labels) for r in sample.collect()])
+    return Field().fit([*made_up(), *((r.words, r.labels) for r in sample.collect())])
 
 
 def personal_data(docs: DataFrame, field: Field, key: str = "doc_id", text: str = "text") -> DataFrame:
