@@ -47,7 +47,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.secrets(read(spark, folder, "documents"))
     known = F.filter("spans", lambda s: s.kind != "random")
     counts = [_count(F.col("spans"), kind).alias(f"n_{kind}") for kind, *_ in secrets.KINDS]
-    return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"), F.size("spans").cast("bigint").alias("n_spans"))
 
 
 def shard_places(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     docs = read(spark, folder, "documents")
     found = pii.personal_data(docs, pii.train(pii.labelled(docs)))
     known = F.filter("spans", lambda s: s.known)
-    return found.select("doc_id", *(_count(known, kind).alias(f"n_{kind}") for kind in pii.KINDS), F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *(_count(known, kind).alias(f"n_{kind}") for kind in pii.KINDS), F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"), F.size("spans").cast("bigint").alias("n_spans"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

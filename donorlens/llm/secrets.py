@@ -7,6 +7,8 @@ few of the accepted strings are estimated not to be random, or a fixed one where
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ ENCODINGS = [
 ]
 #: Share of accepted strings that may not be random, and the steps in which thresholds are tried.
 FALSE_SHARE, STEPS = 0.1, 20
-#: The lowest accepted p-value where too few strings look random to estimate how many are.
+#: The lowest accepted p-value where no string looks random beyond doubt; it falls as more do.
 ALONE = 0.1
 
 
@@ -95,9 +97,9 @@ def _tests(own: Column) -> Column:
 def _thresholds(found: DataFrame) -> dict[tuple[int, int], float]:
     """The lowest accepted p-value of each encoding and length class.
 
-    Random strings have even p-values, so those over one half tell how many there are at all. Where they are too few
-    to differ from none, the threshold is fixed, so that a lone key is found as well. Elsewhere, whatever is accepted beyond their expected number is counted as false. Equal strings
-    count once. At most 6 x 32 classes of ``STEPS`` counts reach the driver."""
+    Random strings have even p-values, so those over one half tell how many there are at all. Whatever is accepted beyond
+    their expected number is counted as false. The fewer there are over one half, the less is known: up to two more are
+    then allowed for, so that a lone key is found as well, but only from ``ALONE`` on. Equal strings count once. At most 6 x 32 classes of ``STEPS`` counts reach the driver."""
     step = F.least(F.lit(STEPS - 1), F.floor(F.col("c.p") * STEPS)).alias("step")
     strings = found.select(F.explode("candidates").alias("c")).select("c.encoding", "c.length_class", step, F.xxhash64("c.span.value").alias("string")).distinct()
     rows = strings.groupBy("encoding", "length_class", "step").count().collect()
@@ -107,11 +109,8 @@ def _thresholds(found: DataFrame) -> dict[tuple[int, int], float]:
     out = {}
     for key, own in counts.items():
         upper = sum(own[STEPS // 2 :])
-        if upper <= 2 * upper**0.5:
-            out[key] = ALONE
-            continue
-        random = min(sum(own), 2 * upper)
-        for step in range(1, STEPS):
+        random = min(sum(own), 2 * upper) + 2 / (1 + upper)
+        for step in range(max(1, ceil(STEPS * ALONE / (1 + upper))), STEPS):
             accepted = sum(own[step:])
             if accepted and accepted - random * (1 - step / STEPS) <= FALSE_SHARE * accepted:
                 out[key] = step / STEPS
