@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from donorlens.llm import pii, quality, sharding
+from donorlens.llm import pii, quality, secrets, sharding
 
 #: Written in ways that the training rows do not have.
 PRIVATE = [("phone", "call 416 555 0199, please", "416 555 0199,"), ("phone", "Fax: (905) 555-0142.", "(905) 555-0142."), ("phone", "ring 613.555.0187!", "613.555.0187!"),
@@ -62,3 +62,18 @@ def test_bands_do_not_begin_at_a_number_of_texts(spark, texts, rejected):
     rows = [("ko", measures(4.0 + k % 2 / 10, 0.9)) for k in range(texts - 1)] + [("ko", measures(1.0, 0.1))]
     table = spark.createDataFrame(rows, f"lang string, measures {quality.MEASURES}")
     assert quality.judged(table).where(~F.col("kept")).count() == rejected
+
+
+def test_few_random_strings_are_told_from_many_doubtful_ones(spark):
+    def limits(values):
+        span = "struct(0 start, 0 `order`, 1 end, 'random' kind, concat('s', id) value)"
+        rows = spark.createDataFrame(list(enumerate(values)), "id int, p double")
+        return secrets._thresholds(rows.selectExpr(f"array(named_struct('span', {span}, 'encoding', 64, 'length_class', 5, 'p', p)) candidates"))
+
+    lone = limits([0.3])[64, 5]
+    assert 0.05 <= lone <= 0.3
+    # Forty strings below one half and none above it are no random strings, but two of them might be.
+    doubtful = [0.1 + k / 100 for k in range(40)]
+    assert sum(p >= limits(doubtful).get((64, 5), 1) for p in doubtful) <= 3
+    even = [(k + 0.5) / 200 for k in range(200)]
+    assert sum(p >= limits(even)[64, 5] for p in even) >= 190
