@@ -4,7 +4,7 @@ brute-force rebuilds."""
 from pyspark.sql import functions as F
 
 from donorlens.plans import history, jobs, models
-from donorlens.sources.tables import fresh_table, replace_table
+from donorlens.sources.tables import fresh_table, replace_table, version
 from rows import raw_population, raw_records
 
 CUT_A = "2012-01-01T00:00:00Z"
@@ -165,6 +165,6 @@ def test_population_job_goes_on_from_its_table(spark, sf_dir):
     want = _sorted(models.annual_population(jobs.population_rows(spark, sf_dir)))
     jobs.annual_population(spark, sf_dir)
     assert _sorted(jobs.population_upsert(spark, sf_dir)) == want
-    kept = spark.sql("DESCRIBE TABLE EXTENDED population").where("col_name = 'Location'").first()[1]
+    kept = version(spark, "population")
     assert _sorted(jobs.population_upsert(spark, sf_dir)) == want
-    assert spark.sql("DESCRIBE TABLE EXTENDED population").where("col_name = 'Location'").first()[1] == kept
+    assert version(spark, "population") == kept
