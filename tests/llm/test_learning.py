@@ -1,9 +1,13 @@
 """Personal data in forms that the patterns miss, shard maps that are edited, and bands of small languages. All texts are made up."""
 
+import os
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from donorlens.llm import pii, quality, secrets, sharding
+from donorlens.llm import bpe, pii, quality, secrets, sharding
 
 #: Written in ways that the training rows do not have.
 PRIVATE = [("phone", "call 416 555 0199, please", "416 555 0199,"), ("phone", "Fax: (905) 555-0142.", "(905) 555-0142."), ("phone", "ring 613.555.0187!", "613.555.0187!"),
@@ -77,3 +81,12 @@ def test_few_random_strings_are_told_from_many_doubtful_ones(spark):
     assert sum(p >= limits(doubtful).get((64, 5), 1) for p in doubtful) <= 3
     even = [(k + 0.5) / 200 for k in range(200)]
     assert sum(p >= limits(even)[64, 5] for p in even) >= 190
+
+
+def test_ids_decode_as_the_library_does():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, own = Tokenizer.from_file(path), bpe.Vocabulary(path)
+    for text in ("It's ONE Ünïcode test, no. 42!", "ΑΣ ΟΔΟΣ", ""):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert [i for word in own.encode(text.split()) for i in word.tolist()] == ids
+        assert own.decode(np.array(ids, int)) == library.decode(ids, skip_special_tokens=False)
