@@ -140,7 +140,7 @@ class Vocabulary:
                 if k % 2:
                     plan.append(-1 - self.special[part])
                     continue
-                folded = "".join(map(str.lower, unicodedata.normalize("NFC", part)))
+                folded = part.lower() if part.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", part)))
                 plan += [pieces.setdefault(p.encode(), len(pieces)) for p in PARTS.findall(folded)]
             plans.append(plan)
         merged = self.merge(list(pieces))
@@ -193,9 +193,9 @@ def _id_lists(vocabulary: Vocabulary, words: Coded, which: np.ndarray, first: np
 def _digests(vocabulary: Vocabulary, words: Coded, which: np.ndarray, first: np.ndarray) -> list:
     sizes = words.sizes
     numbers, texts = np.empty(len(sizes), object), np.empty(len(sizes), object)
+    each, decoded = list(map(str, words.ids.tolist())), vocabulary.texts[words.ids].tolist()
     for k, (start, size) in enumerate(zip(words.starts.tolist(), sizes.tolist())):
-        ids = words.ids[start : start + size]
-        numbers[k], texts[k] = " ".join(map(str, ids.tolist())), vocabulary.decode(ids)
+        numbers[k], texts[k] = " ".join(each[start : start + size]), " ".join(decoded[start : start + size])
     counts, id_digests, text_digests = [], [], []
     for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
         own = which[a:b]
